@@ -22,12 +22,11 @@ from fieldhouse.specs import COST_TAGS, SAVINGS_LEVERS, SavingsLever
 
 MONEY = "decimal(28,6)"
 SAVED = "decimal(38,8)"
-_ZERO = F.lit(0).cast(MONEY)
 
 
 def money_sum(c: Column) -> Column:
     """Sum of an amount expression, 0 (not null) when nothing is summed."""
-    return F.coalesce(F.sum(c), _ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), F.lit(0).cast(MONEY)).cast(MONEY)
 
 
 def amount_where(cond: Column) -> Column:

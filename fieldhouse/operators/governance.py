@@ -90,7 +90,7 @@ def tier_savings(tiered: DataFrame, tiers=LIFECYCLE_TIERS) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("objects"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("bytes"),
     )
-    share = ratio(F.col("bytes") * 100, F.sum("bytes").over(Window.partitionBy()))
+    share = ratio(F.col("bytes").cast("double") * 100, F.sum("bytes").over(Window.partitionBy()))
     return agg.select(
         "tier", "objects", "bytes", share.alias("share_pct"),
         discount.cast("int").alias("discount_pct"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.operators import costs as c
+from fieldhouse.plans.sqltext import LEDGER_CTE, half_even, present, unscaled
 from fieldhouse.plans.tables import ledger, table_path
 from fieldhouse.specs import IDLE, LIFECYCLE, SPOT
 
@@ -84,3 +85,214 @@ def savings_combined(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_by_service_group(spark: SparkSession, folder: str) -> DataFrame:
     return c.spend_by_group(ledger(spark, folder))
+
+
+# --- reference SQL (DuckDB dialect, tables registered under their names) -----
+
+BILLING_SCAN_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
+
+BILLING_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n_records, min(date) AS first_date, max(date) AS last_date
+FROM billing_lines
+"""
+
+SPEND_BY_SERVICE_SQL = f"""
+WITH {LEDGER_CTE},
+g AS (
+    SELECT service, usage_type, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS amount
+    FROM ledger WHERE service IS NOT NULL AND usage_type IS NOT NULL
+    GROUP BY service, usage_type
+)
+SELECT service, usage_type, amount,
+       {half_even(unscaled('amount') + ' * 100', unscaled('sum(amount) OVER ()'), 1)} AS pct_of_total
+FROM g ORDER BY amount DESC
+"""
+
+SPEND_TOTAL_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT CAST(coalesce(sum(amount) FILTER (WHERE service IS NOT NULL AND usage_type IS NOT NULL), 0)
+            AS DECIMAL(28,6)) AS total_spend
+FROM ledger
+"""
+
+SPEND_BY_ENV_SQL = f"""
+WITH {LEDGER_CTE},
+g AS (
+    SELECT Env, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS total_spend,
+           CAST(count(amount) AS BIGINT) AS line_items
+    FROM ledger WHERE Env IS NOT NULL GROUP BY Env
+)
+SELECT Env, total_spend, line_items,
+       {half_even(unscaled('total_spend') + ' * 100', unscaled('sum(total_spend) OVER ()'), 1)} AS pct
+FROM g
+"""
+
+ENV_SPEND_RATIO_SQL = f"""
+WITH {LEDGER_CTE},
+s AS (
+    SELECT count(*) FILTER (WHERE Env = 'prod') AS n_prod,
+           count(*) FILTER (WHERE Env = 'dev') AS n_dev,
+           coalesce(sum(amount) FILTER (WHERE Env = 'prod'), 0) AS prod,
+           coalesce(sum(amount) FILTER (WHERE Env = 'dev'), 0) AS dev
+    FROM ledger
+)
+SELECT CASE WHEN n_prod > 0 AND n_dev > 0 AND dev <> 0
+            THEN CAST(prod AS DOUBLE) / CAST(dev AS DOUBLE) END AS ratio
+FROM s
+"""
+
+MONTHLY_SPEND_SQL = f"""
+WITH {LEDGER_CTE},
+m AS (SELECT month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS total FROM ledger GROUP BY month)
+SELECT month, total, CAST(greatest({unscaled('total')} // 20000000, 0) AS INTEGER) AS bar_length
+FROM m
+"""
+
+MOM_CHANGE_SQL = f"""
+WITH {LEDGER_CTE},
+m AS (SELECT month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS total FROM ledger GROUP BY month),
+p AS (
+    SELECT month, total, lag(month) OVER (ORDER BY month) AS prev_month,
+           lag(total) OVER (ORDER BY month) AS prev_total
+    FROM m
+)
+SELECT month, prev_month, CAST(total - prev_total AS DECIMAL(29,6)) AS delta,
+       CASE WHEN prev_total <> 0
+            THEN CAST(CAST(total - prev_total AS DECIMAL(29,6)) * 100 AS DOUBLE) / CAST(prev_total AS DOUBLE)
+       END AS pct_change,
+       CASE WHEN total - prev_total > 0 THEN 'UP' ELSE 'DOWN' END AS direction
+FROM p WHERE prev_month IS NOT NULL
+"""
+
+TAG_COVERAGE_SQL = f"""
+WITH {LEDGER_CTE},
+t AS (
+    SELECT 'App' AS tag, count(*) FILTER (WHERE {present('App')}) AS covered, count(*) AS total_rows FROM ledger
+    UNION ALL
+    SELECT 'Env', count(*) FILTER (WHERE {present('Env')}), count(*) FROM ledger
+    UNION ALL
+    SELECT 'Owner', count(*) FILTER (WHERE {present('Owner')}), count(*) FROM ledger
+    UNION ALL
+    SELECT 'CostCenter', count(*) FILTER (WHERE {present('CostCenter')}), count(*) FROM ledger
+)
+SELECT tag, CAST(covered AS BIGINT) AS covered, CAST(total_rows AS BIGINT) AS total_rows,
+       CASE WHEN total_rows > 0 THEN CAST(covered * 100 AS DOUBLE) / CAST(total_rows AS DOUBLE) END AS pct,
+       CASE WHEN covered = total_rows THEN 'OK' ELSE '!!' END AS status
+FROM t
+"""
+
+TAG_MISSING_ITEMS_SQL = f"""
+WITH {LEDGER_CTE},
+l AS (
+    SELECT coalesce(service, 'nan') || ':' || coalesce(usage_type, 'nan') || '(' || coalesce(Env, 'nan') || ')' AS item,
+           App, Env, Owner, CostCenter
+    FROM ledger
+)
+SELECT 'App' AS tag, item FROM l WHERE NOT {present('App')}
+UNION ALL SELECT 'Env', item FROM l WHERE NOT {present('Env')}
+UNION ALL SELECT 'Owner', item FROM l WHERE NOT {present('Owner')}
+UNION ALL SELECT 'CostCenter', item FROM l WHERE NOT {present('CostCenter')}
+"""
+
+UNATTRIBUTABLE_SPEND_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT CAST(coalesce(sum(amount) FILTER (WHERE NOT {present('Owner')} OR NOT {present('CostCenter')}), 0)
+            AS DECIMAL(28,6)) AS unattributable
+FROM ledger
+"""
+
+_CATEGORY_SUMS = """
+    SELECT coalesce(sum(amount) FILTER (WHERE starts_with(usage_type, 'BoxUsage')), 0) AS od,
+           coalesce(sum(amount) FILTER (WHERE starts_with(usage_type, 'SpotUsage')), 0) AS spot,
+           coalesce(sum(amount) FILTER (WHERE service = 'EC2-Other'), 0) AS ebs,
+           coalesce(sum(amount) FILTER (WHERE service = 'AmazonS3'), 0) AS s3,
+           coalesce(sum(amount) FILTER (WHERE service IS NOT NULL AND usage_type IS NOT NULL), 0) AS total
+    FROM ledger
+"""
+
+COST_CATEGORIES_SQL = f"""
+WITH {LEDGER_CTE},
+s AS ({_CATEGORY_SUMS}),
+c AS (
+    SELECT 'on_demand' AS category, od AS amount, total FROM s
+    UNION ALL SELECT 'spot', spot, total FROM s
+    UNION ALL SELECT 'ebs', ebs, total FROM s
+    UNION ALL SELECT 's3', s3, total FROM s
+    UNION ALL SELECT 'compute', od + ebs, total FROM s
+)
+SELECT category, CAST(amount AS DECIMAL(28,6)) AS amount,
+       CASE WHEN total <> 0 THEN CAST(CAST(amount AS DECIMAL(28,6)) * 100 AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM c
+"""
+
+STORAGE_REQUEST_SPLIT_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT CAST(coalesce(sum(amount) FILTER (WHERE contains(lower(usage_type), 'storage')), 0) AS DECIMAL(28,6)) AS storage,
+       CAST(coalesce(sum(amount) FILTER (WHERE service = 'AmazonS3' AND contains(lower(usage_type), 'requests')), 0)
+            AS DECIMAL(28,6)) AS requests,
+       CAST(coalesce(sum(amount) FILTER (WHERE service = 'AmazonS3'), 0) AS DECIMAL(28,6)) AS s3_total
+FROM ledger
+"""
+
+
+def _savings_sql(target: str, low: str, high: str) -> str:
+    return f"""
+WITH {LEDGER_CTE},
+s AS ({_CATEGORY_SUMS})
+SELECT CAST({target} AS DECIMAL(28,6)) AS target_spend,
+       CAST({target} * {low} AS DECIMAL(38,8)) AS savings_low,
+       CAST({target} * {high} AS DECIMAL(38,8)) AS savings_high
+FROM s
+"""
+
+
+SAVINGS_SPOT_SQL = _savings_sql("od", "0.60", "0.80")
+SAVINGS_LIFECYCLE_SQL = _savings_sql("s3", "0.40", "0.50")
+SAVINGS_IDLE_SQL = _savings_sql("od", "0.10", "0.20")
+
+SAVINGS_PROJECTIONS_SQL = f"""
+WITH {LEDGER_CTE},
+s AS ({_CATEGORY_SUMS}),
+l AS (
+    SELECT 'spot' AS lever, od AS target, 0.60 AS lo, 0.80 AS hi FROM s
+    UNION ALL SELECT 'lifecycle', s3, 0.40, 0.50 FROM s
+    UNION ALL SELECT 'idle', od, 0.10, 0.20 FROM s
+)
+SELECT lever, CAST(target AS DECIMAL(28,6)) AS target_spend,
+       CAST(lo AS DECIMAL(3,2)) AS rate_low, CAST(hi AS DECIMAL(3,2)) AS rate_high,
+       CAST(target * lo AS DECIMAL(38,8)) AS savings_low,
+       CAST(target * hi AS DECIMAL(38,8)) AS savings_high
+FROM l
+"""
+
+SAVINGS_COMBINED_SQL = f"""
+WITH {LEDGER_CTE},
+s AS ({_CATEGORY_SUMS}),
+c AS (
+    SELECT CAST(total AS DECIMAL(28,6)) AS total_spend,
+           CAST(od * 0.60 + s3 * 0.40 + od * 0.10 AS DECIMAL(38,8)) AS savings_low,
+           CAST(od * 0.80 + s3 * 0.50 + od * 0.20 AS DECIMAL(38,8)) AS savings_high
+    FROM s
+)
+SELECT total_spend, savings_low, savings_high,
+       CAST(total_spend - savings_high AS DECIMAL(38,8)) AS projected_low,
+       CAST(total_spend - savings_low AS DECIMAL(38,8)) AS projected_high,
+       CASE WHEN total_spend <> 0 THEN CAST(savings_low * 100 AS DOUBLE) / CAST(total_spend AS DOUBLE) END
+           AS reduction_low_pct,
+       CASE WHEN total_spend <> 0 THEN CAST(savings_high * 100 AS DOUBLE) / CAST(total_spend AS DOUBLE) END
+           AS reduction_high_pct
+FROM c
+"""
+
+SPEND_BY_SERVICE_GROUP_SQL = f"""
+WITH {LEDGER_CTE},
+g AS (
+    SELECT service, CASE WHEN service = 'AmazonEC2' THEN usage_type END AS usage_type,
+           CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS amount
+    FROM ledger WHERE service IS NOT NULL AND usage_type IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT service, usage_type, amount,
+       {half_even(unscaled('amount') + ' * 100', unscaled('sum(amount) OVER ()'), 1)} AS pct_of_total
+FROM g ORDER BY amount DESC
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.operators import governance as g
+from fieldhouse.plans.sqltext import LEDGER_CTE
 from fieldhouse.plans.tables import ledger, objects
 
 AS_OF = dt.date(2025, 12, 31)
@@ -26,3 +27,61 @@ def storage_lifecycle_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def storage_tier_savings(spark: SparkSession, folder: str) -> DataFrame:
     return g.tier_savings(g.lifecycle_tiers(objects(spark, folder), AS_OF))
+
+
+# --- reference SQL (DuckDB dialect, tables registered under their names) -----
+
+BUDGET_ALERT_SQL = f"""
+WITH {LEDGER_CTE},
+m AS (
+    SELECT month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS spend
+    FROM ledger WHERE App = 'DataPlatform' GROUP BY month
+)
+SELECT month, spend, CAST(80 AS DECIMAL(38,6)) AS threshold, spend > 80 AS alert FROM m
+"""
+
+BUDGET_ALERT_BY_APP_SQL = f"""
+WITH {LEDGER_CTE},
+m AS (
+    SELECT App, month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS spend
+    FROM ledger WHERE App IS NOT NULL GROUP BY App, month
+)
+SELECT App, month, spend, CAST(80 AS DECIMAL(38,6)) AS threshold, spend > 80 AS alert FROM m
+"""
+
+_TIERED = """
+    SELECT object_key, bucket, created, size_bytes,
+           CAST(date_diff('day', created, DATE '2025-12-31') AS INTEGER) AS age_days
+    FROM storage_objects
+"""
+
+STORAGE_LIFECYCLE_TIERS_SQL = f"""
+WITH t AS ({_TIERED})
+SELECT object_key, bucket, created, size_bytes, age_days,
+       CASE WHEN age_days IS NULL THEN NULL
+            WHEN age_days < 7 THEN 'STANDARD'
+            WHEN age_days < 30 THEN 'STANDARD_IA'
+            WHEN age_days < 90 THEN 'DEEP_ARCHIVE'
+            ELSE 'EXPIRED' END AS tier
+FROM t
+"""
+
+STORAGE_TIER_SAVINGS_SQL = f"""
+WITH t AS ({STORAGE_LIFECYCLE_TIERS_SQL}),
+g AS (
+    SELECT tier, CAST(count(*) AS BIGINT) AS objects,
+           CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes
+    FROM t WHERE tier IS NOT NULL GROUP BY tier
+),
+s AS (
+    SELECT tier, objects, bytes,
+           CASE WHEN sum(bytes) OVER () <> 0
+                THEN CAST(bytes AS DOUBLE) * 100 / CAST(sum(bytes) OVER () AS DOUBLE) END AS share_pct,
+           CASE tier WHEN 'STANDARD' THEN 0 WHEN 'STANDARD_IA' THEN 45
+                     WHEN 'DEEP_ARCHIVE' THEN 95 ELSE 100 END AS discount_pct
+    FROM g
+)
+SELECT tier, objects, bytes, share_pct, CAST(discount_pct AS INTEGER) AS discount_pct,
+       share_pct * discount_pct / 100.0 AS reduction_pct
+FROM s
+"""

@@ -34,6 +34,7 @@ from fieldhouse.operators.quality import (
     rejected_rows,
     rule_steps,
 )
+from fieldhouse.plans.quality import DQ_REJECTED_ROWS_SQL, VALIDATE_BATTING_SQL, summary_sql
 from fieldhouse.sources.landing import read_landing
 from fieldhouse.sources.sinks import write_curated
 from fieldhouse.specs import BATTING, COLLEGEPLAYING, LANDING_TABLES, PEOPLE, SALARIES, SCHOOLS, TableSpec
@@ -230,7 +231,19 @@ def curated_batting_by_name(
     """Ingests Batting, registers it as ``table`` and reads it by that name."""
     curated = new_run_dir(spark, "curated")
     ingest_table(spark, BATTING, landing_prefix, curated, table=table)
-    return spark.table(table)
+    return spark.table(table).select(*BATTING.schema.fieldNames())
+
+
+# --- reference SQL (DuckDB dialect, tables registered under their names) -----
+
+INGEST_LANDING_TABLES_SQL = summary_sql(("Batting", "Salaries", "People", "Schools", "CollegePlaying"))
+INGEST_BATTING_SQL = summary_sql(("Batting",))
+INGEST_SALARIES_SQL = summary_sql(("Salaries",))
+INGEST_PEOPLE_SQL = summary_sql(("People",))
+INGEST_SCHOOLS_SQL = summary_sql(("Schools",))
+INGEST_COLLEGEPLAYING_SQL = summary_sql(("CollegePlaying",))
+QUARANTINE_BATTING_SQL = DQ_REJECTED_ROWS_SQL
+CURATED_BATTING_BY_NAME_SQL = VALIDATE_BATTING_SQL
 
 
 # --- command line ----------------------------------------------------------------
