@@ -52,7 +52,7 @@ def is_service(name: str) -> Column:
     return F.col("service") == name
 
 
-def _share_of_total(amount: str, places: int = 1) -> Column:
+def share_of_total(amount: str, places: int = 1) -> Column:
     """``100 * amount / total`` rounded half to even; total over all rows."""
     total = F.sum(F.col(amount)).over(Window.partitionBy())
     return round_ratio(F.col(amount) * 100, total, places, half_even=True)
@@ -78,7 +78,7 @@ def spend_by_service(b: DataFrame) -> DataFrame:
     agg = b.filter(has_service()).groupBy("service", "usage_type").agg(
         money_sum(F.col("amount")).alias("amount")
     )
-    return agg.withColumn("pct_of_total", _share_of_total("amount")).orderBy(
+    return agg.withColumn("pct_of_total", share_of_total("amount")).orderBy(
         F.col("amount").desc()
     )
 
@@ -98,7 +98,7 @@ def spend_by_env(b: DataFrame) -> DataFrame:
         money_sum(F.col("amount")).alias("total_spend"),
         F.count("amount").cast("long").alias("line_items"),
     )
-    return agg.withColumn("pct", _share_of_total("total_spend"))
+    return agg.withColumn("pct", share_of_total("total_spend"))
 
 
 def env_ratio(b: DataFrame, numerator: str = "prod", denominator: str = "dev") -> DataFrame:
@@ -336,6 +336,6 @@ def spend_by_group(b: DataFrame, split_service: str = "AmazonEC2") -> DataFrame:
     agg = b.filter(has_service()).groupBy(F.col("service"), usage).agg(
         money_sum(F.col("amount")).alias("amount")
     )
-    return agg.withColumn("pct_of_total", _share_of_total("amount")).orderBy(
+    return agg.withColumn("pct_of_total", share_of_total("amount")).orderBy(
         F.col("amount").desc()
     )
