@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldhouse.specs import TableSpec
@@ -14,6 +15,12 @@ def landing_path(prefix: str, table: TableSpec | str, fmt: str = "parquet") -> s
     return f"{prefix.rstrip('/')}/{stem}.{fmt}"
 
 
+def _declared(schema: T.StructType, names) -> T.StructType:
+    """The declared type of each stored column; undeclared columns as text."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in names])
+
+
 def read_landing(
     spark: SparkSession,
     prefix: str,
@@ -24,23 +31,30 @@ def read_landing(
 ) -> DataFrame:
     """Reads one landing table from a local or object-store prefix.
 
-    With a spec, its declared schema is used unless ``infer`` is set or an
-    explicit ``schema`` is given. CSV files carry a header; a declared
-    schema is matched to that header by name (``enforceSchema`` off), so a
-    reordered file is not silently read by position. Without a schema, CSV
-    types are inferred in an extra pass over the file.
+    The stored columns are kept as they are, names and order included, so a
+    file that lost or gained columns shows it and the width check can catch
+    it. With a spec (or an explicit ``schema``) each stored column that the
+    schema declares gets the declared type: CSV columns are parsed as that
+    type (a value that does not parse becomes null), other formats are
+    converted with ``try_cast`` where the stored type differs. With
+    ``infer``, CSV types are inferred in an extra pass instead.
     """
     if schema is None and isinstance(table, TableSpec) and not infer:
         schema = table.schema
     path = landing_path(prefix, table, fmt)
-    reader = spark.read
     if fmt == "csv":
-        reader = reader.option("header", True)
-        if schema is not None:
-            reader = reader.schema(schema).option("enforceSchema", False)
-        else:
-            reader = reader.option("inferSchema", True)
-        return reader.csv(path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.format(fmt).load(path)
+        reader = spark.read.option("header", True)
+        if schema is None:
+            return reader.option("inferSchema", True).csv(path)
+        header = reader.csv(path).columns
+        return reader.schema(_declared(schema, header)).option("enforceSchema", False).csv(path)
+    df = spark.read.format(fmt).load(path)
+    if schema is None:
+        return df
+    want = {f.name: f.dataType for f in schema.fields}
+    cols = [
+        F.col(c).try_cast(want[c]).alias(c)
+        if c in want and df.schema[c].dataType != want[c] else F.col(c)
+        for c in df.columns
+    ]
+    return df.select(*cols)

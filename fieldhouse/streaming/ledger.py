@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fieldhouse.operators.costs import share_of_total, money_sum
-from fieldhouse.operators.governance import threshold_value
+from fieldhouse.functions.rounding import ratio
 from fieldhouse.functions.text import is_present
+from fieldhouse.operators.costs import money_sum, share_of_total
+from fieldhouse.operators.governance import threshold_value
 from fieldhouse.sources.billing import scan_ledger
 from fieldhouse.specs import BILLING_SCHEMA, COST_TAGS, DEFAULT_BUDGET, Budget
 
@@ -130,7 +131,7 @@ def start_tag_coverage(
             "tag",
             F.col("covered").cast("long").alias("covered"),
             F.col("total_rows").cast("long").alias("total_rows"),
-            (F.col("covered").cast("double") * 100 / F.col("total_rows").cast("double")).alias("pct"),
+            ratio(F.col("covered") * 100, F.col("total_rows")).alias("pct"),
             F.when(F.col("covered") == F.col("total_rows"), "OK").otherwise("!!").alias("status"),
         ).write.mode("overwrite").parquet(paths.output)
     return _run(tag_counts(lines, tags), paths, write, available_now, trigger_seconds)
