@@ -339,3 +339,83 @@ def spend_by_group(b: DataFrame, split_service: str = "AmazonEC2") -> DataFrame:
     return agg.withColumn("pct_of_total", share_of_total("amount")).orderBy(
         F.col("amount").desc()
     )
+
+
+# --- delivery checks ------------------------------------------------------------
+
+def duplicate_lines(lines: DataFrame, arrival: str = "exported_at") -> DataFrame:
+    """Per month: lines delivered more than once, and the spend they repeat.
+
+    Lines are compared on every column but the delivery time. Within a group
+    of equal lines, ``exact_repeats`` are copies with the same delivery time
+    and ``redeliveries`` are later deliveries of the same line;
+    ``duplicate_amount`` is the amount of every copy after the first. The
+    comparison needs every column, so the lines are shuffled once by their
+    full content; nothing else is gathered.
+    """
+    content = [c for c in lines.columns if c != arrival]
+    groups = lines.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_distinct(F.col(arrival)).alias("_arrivals"),
+    )
+    return groups.groupBy("month").agg(
+        F.sum("_copies").cast("long").alias("n_lines"),
+        F.count(F.lit(1)).cast("long").alias("n_distinct_lines"),
+        F.sum(F.col("_copies") - F.col("_arrivals")).cast("long").alias("exact_repeats"),
+        F.sum(F.col("_arrivals") - 1).cast("long").alias("redeliveries"),
+        F.coalesce(
+            F.sum(F.col("amount") * (F.col("_copies") - 1)), F.lit(0)
+        ).cast("decimal(38,6)").alias("duplicate_amount"),
+    )
+
+
+# Delivery-lag buckets in whole days after the usage date: (name, first, last).
+LAG_BUCKETS: tuple[tuple[str, int | None, int | None], ...] = (
+    ("same_day", None, 0),
+    ("1-2_days", 1, 2),
+    ("3-7_days", 3, 7),
+    ("8-30_days", 8, 30),
+    ("31-90_days", 31, 90),
+    ("over_90_days", 91, None),
+)
+
+
+def lag_days(arrival: str = "exported_at") -> Column:
+    """Whole days from the usage date to delivery, independent of time zone."""
+    return F.floor(
+        (F.unix_seconds(F.col(arrival)) - F.unix_date(F.col("date")).cast("long") * 86400) / 86400
+    ).cast("int")
+
+
+def delivery_lag(lines: DataFrame, buckets=LAG_BUCKETS, arrival: str = "exported_at") -> DataFrame:
+    """How late lines arrive: lines and spend per lag bucket, with shares.
+
+    ``cumulative_pct`` tells how much of the ledger has arrived by the end of
+    each bucket, which is how far back a streaming total must stay open.
+    """
+    lag = lag_days(arrival)
+    label = None
+    for name, first, last in buckets:
+        cond = F.lit(True) if last is None else lag <= last
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    agg = lines.groupBy(label.alias("lag_bucket")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_lines"),
+        money_sum(F.col("amount")).alias("amount"),
+    )
+    order = None
+    bounds_lo = bounds_hi = None
+    for i, (name, first, last) in enumerate(buckets):
+        hit = F.col("lag_bucket") == name
+        order = F.when(hit, F.lit(i)) if order is None else order.when(hit, F.lit(i))
+        lo, hi = F.lit(first).cast("int"), F.lit(last).cast("int")
+        bounds_lo = F.when(hit, lo) if bounds_lo is None else bounds_lo.when(hit, lo)
+        bounds_hi = F.when(hit, hi) if bounds_hi is None else bounds_hi.when(hit, hi)
+    everything = Window.partitionBy()
+    running = Window.orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
+    return agg.select(
+        "lag_bucket", bounds_lo.alias("min_days"), bounds_hi.alias("max_days"), "n_lines", "amount",
+        ratio(F.col("n_lines") * 100, F.sum("n_lines").over(everything)).alias("pct_lines"),
+        order.alias("_order"),
+    ).withColumn(
+        "cumulative_pct", ratio(F.sum("n_lines").over(running) * 100, F.sum("n_lines").over(everything))
+    ).drop("_order")

@@ -319,3 +319,25 @@ def duplicate_keys(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFra
         )
         .filter(F.col("n_rows") > 1)
     )
+
+
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
+    """Rows of ``child`` whose non-null ``column`` value has no ``parent`` row.
+
+    One row: ``n_rows`` (child rows pointing nowhere) and ``n_keys`` (distinct
+    such values). The child side is grouped by key before the anti-join, so
+    each key crosses the network once however many rows carry it, and the
+    join never sees a hot key. Null keys are a not-null matter, not counted.
+    """
+    pcol = parent_column or column
+    keys = (
+        child.filter(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("_key"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    parents = parent.filter(F.col(pcol).isNotNull()).select(F.col(pcol).alias("_key")).distinct()
+    missing = keys.join(parents, "_key", "left_anti")
+    return missing.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count(F.lit(1)).cast("long").alias("n_keys"),
+    )

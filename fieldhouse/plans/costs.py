@@ -87,6 +87,16 @@ def spend_by_service_group(spark: SparkSession, folder: str) -> DataFrame:
     return c.spend_by_group(ledger(spark, folder))
 
 
+def billing_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: repeated and re-delivered ledger lines and the spend they repeat."""
+    return c.duplicate_lines(ledger(spark, folder))
+
+
+def billing_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after usage ledger lines arrive, in buckets."""
+    return c.delivery_lag(ledger(spark, folder))
+
+
 # --- reference SQL (DuckDB dialect, tables registered under their names) -----
 
 BILLING_SCAN_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
@@ -296,3 +306,42 @@ SELECT service, usage_type, amount,
        {half_even(unscaled('amount') + ' * 100', unscaled('sum(amount) OVER ()'), 1)} AS pct_of_total
 FROM g ORDER BY amount DESC
 """
+
+BILLING_DUPLICATE_LINES_SQL = f"""
+WITH {LEDGER_CTE},
+g AS (
+    SELECT month, amount, count(*) AS copies, count(DISTINCT exported_at) AS arrivals
+    FROM ledger
+    GROUP BY date, service, usage_type, amount, App, Env, Owner, CostCenter, resource_id, month
+)
+SELECT month, CAST(sum(copies) AS BIGINT) AS n_lines, CAST(count(*) AS BIGINT) AS n_distinct_lines,
+       CAST(sum(copies - arrivals) AS BIGINT) AS exact_repeats,
+       CAST(sum(arrivals - 1) AS BIGINT) AS redeliveries,
+       CAST(coalesce(sum(amount * (copies - 1)), 0) AS DECIMAL(38,6)) AS duplicate_amount
+FROM g GROUP BY month
+"""
+
+BILLING_DELIVERY_LAG_SQL = """
+WITH l AS (
+    SELECT CAST(floor((epoch(exported_at) - (date - DATE '1970-01-01') * 86400) / 86400) AS INTEGER) AS lag,
+           amount
+    FROM billing_lines
+),
+b AS (
+    SELECT CASE WHEN lag <= 0 THEN 0 WHEN lag <= 2 THEN 1 WHEN lag <= 7 THEN 2
+                WHEN lag <= 30 THEN 3 WHEN lag <= 90 THEN 4 ELSE 5 END AS k, amount
+    FROM l
+),
+g AS (
+    SELECT k, CAST(count(*) AS BIGINT) AS n_lines, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS amount
+    FROM b GROUP BY k
+)
+SELECT ['same_day', '1-2_days', '3-7_days', '8-30_days', '31-90_days', 'over_90_days'][k + 1] AS lag_bucket,
+       CAST([NULL, 1, 3, 8, 31, 91][k + 1] AS INTEGER) AS min_days,
+       CAST([0, 2, 7, 30, 90, NULL][k + 1] AS INTEGER) AS max_days,
+       n_lines, amount,
+       CAST(n_lines * 100 AS DOUBLE) / CAST(sum(n_lines) OVER () AS DOUBLE) AS pct_lines,
+       CAST(sum(n_lines) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100 AS DOUBLE)
+           / CAST(sum(n_lines) OVER () AS DOUBLE) AS cumulative_pct
+FROM g
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldhouse.operators import quality as q
 from fieldhouse.plans.tables import landing
@@ -75,6 +76,27 @@ def dq_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return q.rejected_rows(_batting(spark, folder), BATTING)
 
 
+# Landing references between tables: (child, column, parent, parent column).
+REFERENCES = (
+    ("Batting", "playerID", "People", "playerID"),
+    ("Salaries", "playerID", "People", "playerID"),
+    ("CollegePlaying", "playerID", "People", "playerID"),
+    ("CollegePlaying", "schoolID", "Schools", "schoolID"),
+)
+
+
+def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reference between landing tables: rows and keys with no parent row."""
+    frames = []
+    for child, col, parent, pcol in REFERENCES:
+        counts = q.orphan_keys(landing(spark, folder, child), col, landing(spark, folder, parent), pcol)
+        frames.append(counts.select(
+            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+            F.lit(parent).alias("parent_table"), "n_rows", "n_keys",
+        ))
+    return _union(frames)
+
+
 def validate_batting(spark: SparkSession, folder: str) -> DataFrame:
     return q.validate(_batting(spark, folder), BATTING)
 
@@ -241,3 +263,11 @@ VALIDATE_SALARIES_SQL = _validate_sql("Salaries", SALARIES)
 VALIDATE_PEOPLE_SQL = _validate_sql("People", PEOPLE)
 VALIDATE_SCHOOLS_SQL = _validate_sql("Schools", SCHOOLS)
 VALIDATE_COLLEGEPLAYING_SQL = _validate_sql("CollegePlaying", COLLEGEPLAYING)
+
+DQ_ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{col}' AS column_name, '{parent}' AS parent_table, "
+    f"CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT c.{col}) AS BIGINT) AS n_keys "
+    f"FROM {child.lower()} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent.lower()} p WHERE p.{pcol} = c.{col})"
+    for child, col, parent, pcol in REFERENCES
+)
