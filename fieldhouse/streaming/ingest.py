@@ -59,9 +59,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def start_ingest(
     rows: DataFrame, spec: TableSpec, paths: IngestStreamPaths, available_now: bool = True,
-    trigger_seconds: int = 60,
+    trigger_seconds: int = 60, partition_by: str | None = None,
 ):
-    """Starts the curated writer and the rule counter; returns both queries."""
+    """Starts the curated writer and the rule counter; returns both queries.
+
+    The stream appends unpartitioned files by default: a micro-batch is
+    small, and splitting each one by season would write a file per season
+    per task per batch. Pass ``partition_by`` to partition anyway; the
+    daily batch ingestion rewrites the partitioned table in any case.
+    """
     steps = rule_steps(rows, spec)
     keys = _present(rows, spec.dedup_keys)
     labeled = rows.withColumn("_failed", first_failed_step(steps))
@@ -75,8 +81,8 @@ def start_ingest(
         .option("checkpointLocation", paths.curated_checkpoint)
         .option("path", paths.curated)
     )
-    if spec.partition_by and spec.partition_by in rows.columns:
-        writer = writer.partitionBy(spec.partition_by)
+    if partition_by and partition_by in rows.columns:
+        writer = writer.partitionBy(partition_by)
 
     names = {s.step: (s.rule, s.column_name) for s in steps if s.rule != DUPLICATE}
     label_rule = F.lit("passed")
