@@ -68,7 +68,7 @@ def assert_schema(df: DataFrame, spec: TableSpec) -> None:
         )
 
 
-def _present(df: DataFrame, columns) -> list[str]:
+def present_columns(df: DataFrame, columns) -> list[str]:
     have = set(df.columns)
     kept = [c for c in columns if c in have]
     for c in columns:
@@ -80,7 +80,7 @@ def _present(df: DataFrame, columns) -> list[str]:
 def drop_null_keys(df: DataFrame, columns) -> DataFrame:
     """Rows whose required columns are all non-null; absent columns skipped."""
     cond = F.lit(True)
-    for c in _present(df, columns):
+    for c in present_columns(df, columns):
         cond = cond & F.col(c).isNotNull()
     return df.filter(cond)
 
@@ -119,7 +119,7 @@ def deduplicate(df: DataFrame, keys, order_by=None) -> DataFrame:
     column in schema order, nulls first), so the choice is repeatable. With
     no key column present the input is returned unchanged.
     """
-    keys = _present(df, keys)
+    keys = present_columns(df, keys)
     if not keys:
         return df
     rest = [c for c in df.columns if c not in keys]
@@ -141,12 +141,12 @@ def deduplicate(df: DataFrame, keys, order_by=None) -> DataFrame:
 def rule_steps(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> list[Step]:
     """The table's applicable rules in order: not-null, ranges, duplicates."""
     steps: list[Step] = []
-    for c in _present(df, spec.not_null):
+    for c in present_columns(df, spec.not_null):
         steps.append(Step(len(steps) + 1, NOT_NULL, c, F.col(c).isNotNull()))
     for rule in rules:
         if rule.column in df.columns:
             steps.append(Step(len(steps) + 1, RANGE, rule.column, _range_pass(df, rule)))
-    keys = _present(df, spec.dedup_keys)
+    keys = present_columns(df, spec.dedup_keys)
     if keys:
         steps.append(Step(len(steps) + 1, DUPLICATE, ",".join(keys), None))
     return steps
@@ -210,7 +210,7 @@ def _chain_counts(df: DataFrame, spec: TableSpec, rules=RANGE_RULES):
     """
     steps = rule_steps(df, spec, rules)
     failed = first_failed_step(steps)
-    keys = _present(df, spec.dedup_keys)
+    keys = present_columns(df, spec.dedup_keys)
     labeled = df.select(failed.alias("_failed"), *[F.col(k) for k in keys])
     ok = F.col("_failed").isNull()
     aggs = [F.count(F.lit(1)).alias("rows_read"), F.count_if(ok).alias("passing")]
@@ -286,7 +286,7 @@ def approx_quality_summary(
     assert_schema(df, spec)
     steps = rule_steps(df, spec, rules)
     ok = first_failed_step(steps).isNull()
-    keys = _present(df, spec.dedup_keys)
+    keys = present_columns(df, spec.dedup_keys)
     key = F.struct(*keys) if keys else F.struct(*df.columns)
     counts = df.agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -308,7 +308,7 @@ def duplicate_keys(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFra
     on the map side, so a key with very many rows is never gathered whole.
     """
     steps = rule_steps(df, spec, rules)
-    keys = _present(df, spec.dedup_keys)
+    keys = present_columns(df, spec.dedup_keys)
     passing = df.filter(first_failed_step(steps).isNull())
     per_row = passing.groupBy(*passing.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (

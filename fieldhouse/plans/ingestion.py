@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.quality import (
-    _present,
+    present_columns,
     assert_schema,
     first_failed_step,
     rejected_rows,
@@ -88,7 +88,7 @@ def ingest_frame(
     """
     assert_schema(df, spec)
     steps = rule_steps(df, spec)
-    keys = _present(df, spec.dedup_keys)
+    keys = present_columns(df, spec.dedup_keys)
     labeled = df.withColumn("_failed", first_failed_step(steps))
     if keys:
         rest = [c for c in df.columns if c not in keys]

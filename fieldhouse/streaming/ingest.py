@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.operators.quality import DUPLICATE, _present, first_failed_step, rule_steps
+from fieldhouse.operators.quality import DUPLICATE, present_columns, first_failed_step, rule_steps
 from fieldhouse.specs import BATTING, TableSpec
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,7 +69,7 @@ def start_ingest(
     daily batch ingestion rewrites the partitioned table in any case.
     """
     steps = rule_steps(rows, spec)
-    keys = _present(rows, spec.dedup_keys)
+    keys = present_columns(rows, spec.dedup_keys)
     labeled = rows.withColumn("_failed", first_failed_step(steps))
 
     clean = labeled.filter(F.col("_failed").isNull()).drop("_failed")
