@@ -4,9 +4,9 @@ Two streaming queries read the same folder, each with its own checkpoint:
 
 * the curated writer drops rows that fail a not-null or range rule and keeps
   the first row of each key (playerID, yearID, stint; null parts equal)
-  across the whole stream, in Spark's deduplication state, appending new
-  keys to a Parquet table through the file sink, whose commit log makes
-  every micro-batch land exactly once;
+  across the whole stream, in Spark's deduplication state (salted, see
+  :func:`dedup_stream`), appending new keys to a Parquet table through the
+  file sink, whose commit log makes every micro-batch land exactly once;
 * the rule counter keeps a running count of rows per first failed rule.
 
 Duplicate rows are the passing rows minus the rows written. Both queries
@@ -57,9 +57,28 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+def dedup_stream(rows: DataFrame, keys, salt_buckets: int = 16) -> DataFrame:
+    """The first row of each key across the whole stream, skew-safe.
+
+    A plain streaming deduplication sends every row of a key to one task, so
+    a key holding a large share of a micro-batch overloads that task. Here a
+    first stage deduplicates on (key, hash of the whole row modulo
+    ``salt_buckets``): identical rows collapse at once and the distinct rows
+    of a hot key spread over up to ``salt_buckets`` tasks. The second stage
+    deduplicates on the key alone and so sees at most ``salt_buckets`` rows
+    per key over the whole stream. Both stages keep their state in the
+    checkpoint.
+    """
+    keys = list(keys)
+    if salt_buckets <= 1:
+        return rows.dropDuplicates(keys)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salt_buckets)))
+    return salted.dropDuplicates(keys + ["_salt"]).dropDuplicates(keys).drop("_salt")
+
+
 def start_ingest(
     rows: DataFrame, spec: TableSpec, paths: IngestStreamPaths, available_now: bool = True,
-    trigger_seconds: int = 60, partition_by: str | None = None,
+    trigger_seconds: int = 60, partition_by: str | None = None, salt_buckets: int = 16,
 ):
     """Starts the curated writer and the rule counter; returns both queries.
 
@@ -74,7 +93,7 @@ def start_ingest(
 
     clean = labeled.filter(F.col("_failed").isNull()).drop("_failed")
     if keys:
-        clean = clean.dropDuplicates(keys)
+        clean = dedup_stream(clean, keys, salt_buckets)
     writer = (
         clean.writeStream.format("parquet")
         .outputMode("append")
