@@ -43,7 +43,11 @@ def read_landing(
         schema = table.schema
     path = landing_path(prefix, table, fmt)
     if fmt == "csv":
-        reader = spark.read.option("header", True)
+        reader = (
+            spark.read.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
         if schema is None:
             return reader.option("inferSchema", True).csv(path)
         header = reader.csv(path).columns
