@@ -107,3 +107,12 @@ def test_command_line(spark, sf0001):
     assert ingestion.main(["--landing_prefix", sf0001, "--curated_prefix", curated,
                            "--env", "dev", "--format", "parquet", "--unknown", "x"]) == 0
     assert sorted(os.listdir(curated)) == sorted(s.name for s in LANDING_TABLES)
+
+
+def test_registration_never_replaces_a_managed_table(spark):
+    from fieldhouse.sources.catalog import register_table
+
+    spark.range(3).write.saveAsTable("test_managed_keep")
+    with pytest.raises(ValueError):
+        register_table(spark, "test_managed_keep", fresh())
+    assert spark.table("test_managed_keep").count() == 3
