@@ -419,3 +419,38 @@ def delivery_lag(lines: DataFrame, buckets=LAG_BUCKETS, arrival: str = "exported
     ).withColumn(
         "cumulative_pct", ratio(F.sum("n_lines").over(running) * 100, F.sum("n_lines").over(everything))
     ).drop("_order")
+
+
+def normalized_tag(c: Column) -> Column:
+    """A tag value folded for comparison: lower case, without white space,
+    hyphens or underscores. Missing values stay null."""
+    folded = F.lower(F.regexp_replace(c, r"(?U)[\s_-]+", ""))
+    return F.when(is_present(c), folded)
+
+
+def tag_value_variants(b: DataFrame, tags=COST_TAGS) -> DataFrame:
+    """Tag values that are spelled more than one way.
+
+    One row per tag, folded value and stored spelling, for folded values
+    that have two or more spellings: ``tag, normalized, variant, n_lines,
+    amount, n_variants``. An exact-match filter such as a budget on one
+    spelling misses the lines under the others. Lines are expanded to their
+    tags and aggregated before anything else, so the output and the window
+    over it grow with the number of distinct tag values, not with lines.
+    """
+    entries = F.array(*[
+        F.struct(F.lit(t).alias("tag"), F.col(t).alias("variant"), normalized_tag(F.col(t)).alias("normalized"))
+        for t in tags
+    ])
+    per_variant = (
+        b.select("amount", F.inline(entries))
+        .filter(F.col("normalized").isNotNull())
+        .groupBy("tag", "normalized", "variant")
+        .agg(F.count(F.lit(1)).cast("long").alias("n_lines"), money_sum(F.col("amount")).alias("amount"))
+    )
+    spellings = Window.partitionBy("tag", "normalized")
+    return (
+        per_variant.withColumn("n_variants", F.count(F.lit(1)).over(spellings).cast("int"))
+        .filter(F.col("n_variants") > 1)
+        .select("tag", "normalized", "variant", "n_lines", "amount", "n_variants")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.operators import costs as c
-from fieldhouse.plans.sqltext import LEDGER_CTE, half_even, present, unscaled
+from fieldhouse.plans.sqltext import LEDGER_CTE, WHITE_SPACE, half_even, present, unscaled
 from fieldhouse.plans.tables import ledger, table_path
 from fieldhouse.specs import IDLE, LIFECYCLE, SPOT
 
@@ -92,6 +92,11 @@ def billing_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return c.duplicate_lines(ledger(spark, folder))
 
 
+def tag_value_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost-allocation tag values spelled more than one way, with their spend."""
+    return c.tag_value_variants(ledger(spark, folder))
+
+
 def billing_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after usage ledger lines arrive, in buckets."""
     return c.delivery_lag(ledger(spark, folder))
@@ -345,3 +350,24 @@ SELECT ['same_day', '1-2_days', '3-7_days', '8-30_days', '31-90_days', 'over_90_
            / CAST(sum(n_lines) OVER () AS DOUBLE) AS cumulative_pct
 FROM g
 """
+
+
+def _variants_part(tag: str) -> str:
+    return (
+        f"SELECT '{tag}' AS tag, {tag} AS variant, "
+        f"lower(regexp_replace({tag}, '[{WHITE_SPACE}_-]+', '', 'g')) AS normalized, amount "
+        f"FROM ledger WHERE {present(tag)}"
+    )
+
+
+TAG_VALUE_VARIANTS_SQL = f"""
+WITH {LEDGER_CTE},
+t AS ({' UNION ALL '.join(_variants_part(t) for t in ('App', 'Env', 'Owner', 'CostCenter'))}),
+g AS (
+    SELECT tag, normalized, variant, CAST(count(*) AS BIGINT) AS n_lines,
+           CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS amount
+    FROM t GROUP BY tag, normalized, variant
+),
+w AS (SELECT *, CAST(count(*) OVER (PARTITION BY tag, normalized) AS INTEGER) AS n_variants FROM g)
+SELECT tag, normalized, variant, n_lines, amount, n_variants FROM w WHERE n_variants > 1
+"""
