@@ -123,10 +123,13 @@ def monthly_spend(b: DataFrame, bar_unit: int = 20) -> DataFrame:
     """Per calendar month: ``total`` and a text-bar length of one per ``bar_unit``.
 
     Every line counts; months without lines are absent. The bar length is
-    the total divided by ``bar_unit``, truncated and never below zero.
+    the total divided by ``bar_unit``, truncated and never below zero; it is
+    a display length, held at the largest INT for totals beyond that range
+    rather than failing the query.
     """
     agg = b.groupBy("month").agg(money_sum(F.col("amount")).alias("total"))
-    bar = F.greatest(F.floor(F.col("total") / F.lit(bar_unit)), F.lit(0)).cast("int")
+    units = F.greatest(F.floor(F.col("total") / F.lit(bar_unit)), F.lit(0))
+    bar = F.least(units, F.lit(2**31 - 1)).cast("int")
     return agg.withColumn("bar_length", bar)
 
 
@@ -356,7 +359,7 @@ def duplicate_lines(lines: DataFrame, arrival: str = "exported_at") -> DataFrame
     content = [c for c in lines.columns if c != arrival]
     groups = lines.groupBy(*content).agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.count_distinct(F.col(arrival)).alias("_arrivals"),
+        F.count_distinct(F.struct(F.col(arrival))).alias("_arrivals"),
     )
     return groups.groupBy("month").agg(
         F.sum("_copies").cast("long").alias("n_lines"),
@@ -394,10 +397,10 @@ def delivery_lag(lines: DataFrame, buckets=LAG_BUCKETS, arrival: str = "exported
     each bucket, which is how far back a streaming total must stay open.
     """
     lag = lag_days(arrival)
-    label = None
+    label = F.when(lag.isNull(), F.lit(None).cast("string"))
     for name, first, last in buckets:
         cond = F.lit(True) if last is None else lag <= last
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+        label = label.when(cond, F.lit(name))
     agg = lines.groupBy(label.alias("lag_bucket")).agg(
         F.count(F.lit(1)).cast("long").alias("n_lines"),
         money_sum(F.col("amount")).alias("amount"),

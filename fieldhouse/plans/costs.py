@@ -159,7 +159,7 @@ FROM s
 MONTHLY_SPEND_SQL = f"""
 WITH {LEDGER_CTE},
 m AS (SELECT month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS total FROM ledger GROUP BY month)
-SELECT month, total, CAST(greatest({unscaled('total')} // 20000000, 0) AS INTEGER) AS bar_length
+SELECT month, total, CAST(least(greatest({unscaled('total')} // 20000000, 0), 2147483647) AS INTEGER) AS bar_length
 FROM m
 """
 
@@ -315,7 +315,7 @@ FROM g ORDER BY amount DESC
 BILLING_DUPLICATE_LINES_SQL = f"""
 WITH {LEDGER_CTE},
 g AS (
-    SELECT month, amount, count(*) AS copies, count(DISTINCT exported_at) AS arrivals
+    SELECT month, amount, count(*) AS copies, count(DISTINCT struct_pack(t := exported_at)) AS arrivals
     FROM ledger
     GROUP BY date, service, usage_type, amount, App, Env, Owner, CostCenter, resource_id, month
 )

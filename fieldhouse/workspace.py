@@ -17,18 +17,21 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a local one only if unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fieldhouse-"))
-    return sc.getCheckpointDir().rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no SparkContext
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured is None and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+    root = configured or tempfile.mkdtemp(prefix="fieldhouse-")
+    if sc is not None:
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

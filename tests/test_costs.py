@@ -191,3 +191,21 @@ def test_lifecycle_tier_boundaries(spark):
     sav = {r.tier: r for r in g.tier_savings(g.lifecycle_tiers(objs, as_of)).collect()}
     assert sum(r.share_pct for r in sav.values()) == pytest.approx(100.0)
     assert sav["EXPIRED"].reduction_pct == pytest.approx(100 / 6)
+
+
+def test_delivery_checks_with_missing_times(spark):
+    day = dt.date(2025, 1, 1)
+    lines = scan_ledger(ledger_lines(spark, [
+        _line(day, "1", exported_at=None), _line(day, "1", exported_at=None),
+        _line(day, "2", exported_at=dt.datetime(2025, 1, 2, 3)), _line(day, "2", exported_at=dt.datetime(2025, 3, 9)),
+    ]))
+    d = one(c.duplicate_lines(lines))
+    assert (d.n_lines, d.n_distinct_lines, d.exact_repeats, d.redeliveries) == (4, 2, 1, 1)
+    assert d.duplicate_amount == D("3")
+    lag = {r.lag_bucket: r.n_lines for r in c.delivery_lag(lines).collect()}
+    assert lag == {None: 2, "1-2_days": 1, "31-90_days": 1}
+
+
+def test_bar_length_is_held_in_range(spark):
+    huge = scan_ledger(ledger_lines(spark, [_line(dt.date(2025, 1, 1), "999999999999.000000")]))
+    assert one(c.monthly_spend(huge)).bar_length == 2**31 - 1
