@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.conditions import first_match
 from fieldhouse.functions.rounding import ratio, round_ratio
 from fieldhouse.functions.text import is_present, or_nan
 from fieldhouse.specs import COST_TAGS, SAVINGS_LEVERS, SavingsLever
@@ -397,22 +398,18 @@ def delivery_lag(lines: DataFrame, buckets=LAG_BUCKETS, arrival: str = "exported
     each bucket, which is how far back a streaming total must stay open.
     """
     lag = lag_days(arrival)
-    label = F.when(lag.isNull(), F.lit(None).cast("string"))
-    for name, first, last in buckets:
-        cond = F.lit(True) if last is None else lag <= last
-        label = label.when(cond, F.lit(name))
+    label = first_match(
+        [(lag.isNull(), F.lit(None).cast("string"))]
+        + [(F.lit(True) if last is None else lag <= last, name) for name, _, last in buckets]
+    )
     agg = lines.groupBy(label.alias("lag_bucket")).agg(
         F.count(F.lit(1)).cast("long").alias("n_lines"),
         money_sum(F.col("amount")).alias("amount"),
     )
-    order = None
-    bounds_lo = bounds_hi = None
-    for i, (name, first, last) in enumerate(buckets):
-        hit = F.col("lag_bucket") == name
-        order = F.when(hit, F.lit(i)) if order is None else order.when(hit, F.lit(i))
-        lo, hi = F.lit(first).cast("int"), F.lit(last).cast("int")
-        bounds_lo = F.when(hit, lo) if bounds_lo is None else bounds_lo.when(hit, lo)
-        bounds_hi = F.when(hit, hi) if bounds_hi is None else bounds_hi.when(hit, hi)
+    hit = [(F.col("lag_bucket") == name, i, first, last) for i, (name, first, last) in enumerate(buckets)]
+    order = first_match([(h, i) for h, i, _, _ in hit])
+    bounds_lo = first_match([(h, F.lit(first).cast("int")) for h, _, first, _ in hit])
+    bounds_hi = first_match([(h, F.lit(last).cast("int")) for h, _, _, last in hit])
     everything = Window.partitionBy()
     running = Window.orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
     return agg.select(

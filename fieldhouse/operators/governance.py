@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.conditions import first_match
 from fieldhouse.functions.rounding import ratio
 from fieldhouse.operators.costs import money_sum
 from fieldhouse.specs import DEFAULT_BUDGET, LIFECYCLE_TIERS, Budget
@@ -64,10 +65,10 @@ def lifecycle_tiers(
     storage class is ignored.
     """
     age = F.datediff(F.lit(as_of).cast("date"), F.col("created"))
-    tier = None
-    for t in tiers:
-        cond = F.lit(True) if t.max_age_days is None else F.col("age_days") < t.max_age_days
-        tier = F.when(cond, F.lit(t.name)) if tier is None else tier.when(cond, F.lit(t.name))
+    tier = first_match([
+        (F.lit(True) if t.max_age_days is None else F.col("age_days") < t.max_age_days, t.name)
+        for t in tiers
+    ])
     return objects.withColumn("age_days", age.cast("int")).select(
         "object_key", "bucket", "created", "size_bytes", "age_days",
         F.when(F.col("age_days").isNotNull(), tier).alias("tier"),
@@ -81,11 +82,7 @@ def tier_savings(tiered: DataFrame, tiers=LIFECYCLE_TIERS) -> DataFrame:
     the weighted reduction of storage cost. The share is taken with a
     window over the few tier rows, after aggregation.
     """
-    discount = None
-    for t in tiers:
-        cond = F.col("tier") == t.name
-        value = F.lit(t.discount_pct)
-        discount = F.when(cond, value) if discount is None else discount.when(cond, value)
+    discount = first_match([(F.col("tier") == t.name, t.discount_pct) for t in tiers])
     agg = tiered.filter(F.col("tier").isNotNull()).groupBy("tier").agg(
         F.count(F.lit(1)).cast("long").alias("objects"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("bytes"),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldhouse.functions.conditions import first_match
 from fieldhouse.specs import RANGE_RULES, RangeRule, TableSpec
 
 log = logging.getLogger(__name__)
@@ -154,15 +155,10 @@ def rule_steps(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> list[Step]:
 
 def first_failed_step(steps: list[Step]) -> Column:
     """Number of the first row rule a row fails, or null if it passes all."""
-    label = None
-    for s in steps:
-        if s.passes is None:
-            continue
-        label = (F.when(~s.passes, F.lit(s.step)) if label is None
-                 else label.when(~s.passes, F.lit(s.step)))
-    if label is None:
+    pairs = [(~s.passes, s.step) for s in steps if s.passes is not None]
+    if not pairs:
         return F.lit(None).cast("int")
-    return label.otherwise(F.lit(None).cast("int"))
+    return first_match(pairs)
 
 
 def validate(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFrame:
@@ -185,20 +181,15 @@ def rejected_rows(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFram
     not rejected here; they are resolved by deduplication.
     """
     steps = [s for s in rule_steps(df, spec, rules) if s.passes is not None]
-    failed = first_failed_step(steps)
-    rule = column = None
-    for s in steps:
-        hit = F.col("_failed") == s.step
-        rule = F.when(hit, F.lit(s.rule)) if rule is None else rule.when(hit, F.lit(s.rule))
-        column = (F.when(hit, F.lit(s.column_name)) if column is None
-                  else column.when(hit, F.lit(s.column_name)))
-    if rule is None:
-        return df.select(*df.columns, F.lit(None).cast("string").alias("rule"),
-                         F.lit(None).cast("string").alias("column_name")).limit(0)
-    return (
-        df.withColumn("_failed", failed)
-        .filter(F.col("_failed").isNotNull())
-        .select(*df.columns, rule.alias("rule"), column.alias("column_name"))
+    labeled = df.withColumn("_failed", first_failed_step(steps))
+    if not steps:
+        none = F.lit(None).cast("string")
+        return labeled.filter(F.lit(False)).select(*df.columns, none.alias("rule"), none.alias("column_name"))
+    hit = [(F.col("_failed") == s.step, s) for s in steps]
+    return labeled.filter(F.col("_failed").isNotNull()).select(
+        *df.columns,
+        first_match([(h, s.rule) for h, s in hit]).alias("rule"),
+        first_match([(h, s.column_name) for h, s in hit]).alias("column_name"),
     )
 
 
