@@ -435,19 +435,19 @@ def tag_value_variants(b: DataFrame, tags=COST_TAGS) -> DataFrame:
     that have two or more spellings: ``tag, normalized, variant, n_lines,
     amount, n_variants``. An exact-match filter such as a budget on one
     spelling misses the lines under the others. Lines are expanded to their
-    tags and aggregated before anything else, so the output and the window
-    over it grow with the number of distinct tag values, not with lines.
+    tags and summed per stored value first; folding and the presence test
+    then run once per distinct value, and the window over spellings grows
+    with the number of distinct tag values, not with lines.
     """
-    entries = F.array(*[
-        F.struct(F.lit(t).alias("tag"), F.col(t).alias("variant"), normalized_tag(F.col(t)).alias("normalized"))
-        for t in tags
-    ])
-    per_variant = (
+    entries = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(t).alias("variant")) for t in tags])
+    per_value = (
         b.select("amount", F.inline(entries))
-        .filter(F.col("normalized").isNotNull())
-        .groupBy("tag", "normalized", "variant")
+        .groupBy("tag", "variant")
         .agg(F.count(F.lit(1)).cast("long").alias("n_lines"), money_sum(F.col("amount")).alias("amount"))
     )
+    per_variant = per_value.withColumn("normalized", normalized_tag(F.col("variant"))).filter(
+        F.col("normalized").isNotNull()
+    )
     spellings = Window.partitionBy("tag", "normalized")
     return (
         per_variant.withColumn("n_variants", F.count(F.lit(1)).over(spellings).cast("int"))
