@@ -174,6 +174,22 @@ def validate(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFrame:
     return deduplicate(passing, spec.dedup_keys)
 
 
+def spec_for(table_name: str) -> TableSpec:
+    """The contract of a landing table by name; a bare one if it has none.
+
+    A table without a contract of its own is not width-checked, has no
+    required or key columns, and still gets the shared range rules.
+    """
+    from fieldhouse.specs import SPECS_BY_NAME
+
+    return SPECS_BY_NAME.get(table_name) or TableSpec(table_name, None, (), ())
+
+
+def validate_table(df: DataFrame, table_name: str) -> DataFrame:
+    """:func:`validate` under the contract of the landing table ``table_name``."""
+    return validate(df, spec_for(table_name))
+
+
 def rejected_rows(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFrame:
     """Rows failing a not-null or range rule, with the first such rule.
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import argparse
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from fieldhouse.operators.quality import (
     first_failed_step,
     rejected_rows,
     rule_steps,
+    spec_for,
 )
 from fieldhouse.plans.quality import DQ_REJECTED_ROWS_SQL, VALIDATE_BATTING_SQL, summary_sql
 from fieldhouse.sources.landing import read_landing
@@ -130,18 +131,25 @@ def ingest_frame(
 
 def ingest_table(
     spark: SparkSession,
-    spec: TableSpec,
+    spec: TableSpec | str,
     landing_prefix: str,
     curated_prefix: str,
     fmt: str = "parquet",
     table: str | None = None,
     quarantine: bool = False,
+    partition_by: str | None = None,
 ) -> IngestResult:
     """Scan, validate and write one landing table.
 
-    With ``quarantine`` the rows failing a not-null or range rule are also
-    written, with the rule they failed, beside the curated table.
+    ``spec`` is a contract or a landing table name. ``partition_by``
+    overrides the contract's partition column. With ``quarantine`` the rows
+    failing a not-null or range rule are also written, with the rule they
+    failed, beside the curated table.
     """
+    if isinstance(spec, str):
+        spec = spec_for(spec)
+    if partition_by is not None:
+        spec = replace(spec, partition_by=partition_by)
     df = read_landing(spark, landing_prefix, spec, fmt)
     result = ingest_frame(df, spec, curated_path(curated_prefix, spec), table)
     if quarantine:

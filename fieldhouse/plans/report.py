@@ -12,6 +12,7 @@ number of sections.
 
 from __future__ import annotations
 
+import argparse
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from fieldhouse.functions.rounding import ratio
 from fieldhouse.functions.text import is_present
 from fieldhouse.operators import costs as c
 from fieldhouse.plans.tables import ledger
+from fieldhouse.sources.billing import read_billing
 from fieldhouse.specs import COST_TAGS
 from fieldhouse.workspace import shared_root
 
@@ -147,3 +149,20 @@ def report_rows(sections: dict[str, DataFrame]) -> DataFrame:
 def cost_report_table(spark: SparkSession, folder: str) -> DataFrame:
     """The full cost analysis over the folder's ledger, as printable rows."""
     return report_rows(cost_report(ledger(spark, folder)))
+
+
+def main(argv=None) -> int:
+    """Prints every section of the cost analysis of one ledger."""
+    parser = argparse.ArgumentParser(description="Cost analysis of a billing ledger.")
+    parser.add_argument("--ledger", required=True, help="ledger file or folder")
+    parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
+    args, _unknown = parser.parse_known_args(argv)
+    spark = SparkSession.builder.appName("fieldhouse-cost-report").getOrCreate()
+    for name, frame in cost_report(read_billing(spark, args.ledger, args.format)).items():
+        print(f"== {name}")
+        frame.show(50, truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -209,3 +209,16 @@ def test_delivery_checks_with_missing_times(spark):
 def test_bar_length_is_held_in_range(spark):
     huge = scan_ledger(ledger_lines(spark, [_line(dt.date(2025, 1, 1), "999999999999.000000")]))
     assert one(c.monthly_spend(huge)).bar_length == 2**31 - 1
+
+
+def test_command_lines(spark, sf0001, capsys):
+    from fieldhouse.plans import report, teams
+
+    folder = tempfile.mkdtemp(prefix="ledger-")
+    path = os.path.join(folder, "costs.csv")
+    with open(path, "w") as f:
+        f.write(SAMPLE_CSV)
+    assert report.main(["--ledger", path]) == 0
+    assert teams.main(["--landing_prefix", sf0001, "--rows", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "== combined_savings" in out and "HR_per_Million" in out

@@ -116,3 +116,21 @@ def test_registration_never_replaces_a_managed_table(spark):
     with pytest.raises(ValueError):
         register_table(spark, "test_managed_keep", fresh())
     assert spark.table("test_managed_keep").count() == 3
+
+
+def test_empty_table_ingests_with_zero_pass_rate(spark):
+    out = os.path.join(fresh(), "Batting")
+    result = ingestion.ingest_frame(batting(spark, []), BATTING, out)
+    assert (result.rows_read, result.rows_clean, result.pass_rate) == (0, 0, 0.0)
+    assert spark.read.schema(BATTING_SCHEMA).parquet(out).count() == 0
+
+
+def test_tables_by_name(spark, sf0001):
+    df = read_landing(spark, sf0001, BATTING)
+    assert sorted(q.validate_table(df, "Batting").collect(), key=str) == sorted(
+        q.validate(df, BATTING).collect(), key=str)
+    # A table without a contract keeps all columns and rows inside the ranges.
+    other = df.select("playerID", "yearID", "AB")
+    assert q.validate_table(other, "Unknown").count() == q.filter_ranges(other).count()
+    result = ingestion.ingest_table(spark, "Salaries", sf0001, fresh(), partition_by="teamID")
+    assert any(p.startswith("teamID=") for p in os.listdir(result.path))
