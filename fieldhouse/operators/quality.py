@@ -328,23 +328,36 @@ def duplicate_keys(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFra
     )
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
-    """Rows of ``child`` whose non-null ``column`` value has no ``parent`` row.
-
-    One row: ``n_rows`` (child rows pointing nowhere) and ``n_keys`` (distinct
-    such values). The child side is grouped by key before the anti-join, so
-    each key crosses the network once however many rows carry it, and the
-    join never sees a hot key. Null keys are a not-null matter, not counted.
+def orphan_keys(children, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows whose non-null key has no row in ``parent``.
+
+    ``children`` is a sequence of (label, DataFrame, column). One row per
+    label: ``label, n_rows`` (rows pointing nowhere) and ``n_keys`` (distinct
+    such values). Every child is grouped by key before the one anti-join
+    against one scan of the parent, so each key crosses the network once
+    however many rows carry it and the join never sees a hot key. Null keys
+    are a not-null matter and are not counted.
     """
-    pcol = parent_column or column
-    keys = (
-        child.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+    keyed = None
+    for label, child, column in children:
+        part = child.filter(F.col(column).isNotNull()).select(
+            F.lit(label).alias("label"), F.col(column).alias("_key")
+        )
+        keyed = part if keyed is None else keyed.unionByName(part)
+    per_key = keyed.groupBy("label", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    parents = parent.filter(F.col(parent_column).isNotNull()).select(
+        F.col(parent_column).alias("_key")
+    ).distinct()
+    missing = per_key.join(parents, "_key", "left_anti")
+    child_labels = [label for label, _, _ in children]
+    counts = missing.groupBy("label").agg(
+        F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_keys")
     )
-    parents = parent.filter(F.col(pcol).isNotNull()).select(F.col(pcol).alias("_key")).distinct()
-    missing = keys.join(parents, "_key", "left_anti")
-    return missing.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_keys"),
+    # Labels without any orphan still get a row of zeros.
+    spark = parent.sparkSession
+    every = spark.createDataFrame([(lbl,) for lbl in child_labels], "label string")
+    return every.join(counts, "label", "left").select(
+        "label",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.col("n_keys"), F.lit(0)).cast("long").alias("n_keys"),
     )

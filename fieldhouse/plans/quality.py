@@ -88,10 +88,13 @@ REFERENCES = (
 def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per reference between landing tables: rows and keys with no parent row."""
     frames = []
-    for child, col, parent, pcol in REFERENCES:
-        counts = q.orphan_keys(landing(spark, folder, child), col, landing(spark, folder, parent), pcol)
+    for parent, pcol in dict.fromkeys((p, pc) for _, _, p, pc in REFERENCES):
+        children = [(f"{c}.{col}", landing(spark, folder, c), col)
+                    for c, col, p, pc in REFERENCES if (p, pc) == (parent, pcol)]
+        counts = q.orphan_keys(children, landing(spark, folder, parent), pcol)
         frames.append(counts.select(
-            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+            F.split("label", r"\.").getItem(0).alias("table_name"),
+            F.split("label", r"\.").getItem(1).alias("column_name"),
             F.lit(parent).alias("parent_table"), "n_rows", "n_keys",
         ))
     return _union(frames)
