@@ -3,8 +3,9 @@
 A cluster names a shared, durable folder in ``spark.checkpoint.dir``; every
 executor can reach it and it outlives lost executors. Jobs read that setting
 from the session and take a fresh sub-folder per run, so one run never
-touches another's files. Only when the setting is absent (a local session,
-as in tests) is a private temporary folder set as the checkpoint folder.
+touches another's files. Only a local session (as in tests) without the
+setting gets a private temporary folder; on a cluster the setting is
+required, since a machine-local folder is not shared by the executors.
 """
 
 from __future__ import annotations
@@ -26,6 +27,13 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured is None and sc is not None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not str(master).startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs keep their working files there"
+            )
     root = configured or tempfile.mkdtemp(prefix="fieldhouse-")
     if sc is not None:
         sc.setCheckpointDir(root)
