@@ -164,14 +164,19 @@ def ingest_all(
     specs=LANDING_TABLES,
     fmt: str = "parquet",
     table_prefix: str | None = None,
+    files_named_as_tables: bool = False,
 ) -> list[IngestResult]:
     """Ingests the tables in order, stopping at the first failure.
 
-    Tables ingested before a failure stay written; a rerun replaces them
-    with the same rows.
+    Landing files are ``<prefix>/<table>.<fmt>`` with the table name in lower
+    case (``batting.csv``), or as written (``Batting.csv``) with
+    ``files_named_as_tables``. Tables ingested before a failure stay written;
+    a rerun replaces them with the same rows.
     """
     results = []
     for spec in specs:
+        if files_named_as_tables:
+            spec = replace(spec, file_stem=spec.name)
         table = f"{table_prefix}{spec.stem}" if table_prefix else None
         results.append(ingest_table(spark, spec, landing_prefix, curated_prefix, fmt, table))
     return results
@@ -263,11 +268,13 @@ def main(argv=None) -> int:
     parser.add_argument("--env", default="local", help="environment name, recorded only")
     parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
     parser.add_argument("--table_prefix", default=None, help="register tables as <prefix><table>")
+    parser.add_argument("--files_named_as_tables", action="store_true",
+                        help="landing files are Batting.csv, ... rather than batting.csv, ...")
     args, _unknown = parser.parse_known_args(argv)
     spark = SparkSession.builder.appName(f"fieldhouse-ingestion-{args.env}").getOrCreate()
     results = ingest_all(
         spark, args.landing_prefix, args.curated_prefix, fmt=args.format,
-        table_prefix=args.table_prefix,
+        table_prefix=args.table_prefix, files_named_as_tables=args.files_named_as_tables,
     )
     for r in results:
         print(

@@ -134,3 +134,13 @@ def test_tables_by_name(spark, sf0001):
     assert q.validate_table(other, "Unknown").count() == q.filter_ranges(other).count()
     result = ingestion.ingest_table(spark, "Salaries", sf0001, fresh(), partition_by="teamID")
     assert any(p.startswith("teamID=") for p in os.listdir(result.path))
+
+
+def test_csv_files_named_as_tables(spark, sf0001):
+    landing = fresh()
+    for spec in LANDING_TABLES:
+        read_landing(spark, sf0001, spec).write.option("header", True).csv(os.path.join(landing, f"{spec.name}.csv"))
+    curated = fresh()
+    results = ingestion.ingest_all(spark, landing, curated, fmt="csv", files_named_as_tables=True)
+    parquet = ingestion.ingest_all(spark, sf0001, fresh())
+    assert [r.summary_row()[:3] for r in results] == [r.summary_row()[:3] for r in parquet]
