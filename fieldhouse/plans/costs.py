@@ -11,79 +11,98 @@ from fieldhouse.specs import IDLE, LIFECYCLE, SPOT
 
 
 def billing_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger as the cost analysis reads it: tokens nulled, months added."""
     return ledger(spark, folder)
 
 
 def billing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of ledger lines and the first and last usage dates."""
     # The raw lines suffice: no text column is involved.
     return c.billing_profile(spark.read.parquet(table_path(folder, "billing_lines")))
 
 
 def spend_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and share per service and usage type, largest first."""
     return c.spend_by_service(ledger(spark, folder))
 
 
 def spend_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend over lines with a service and usage type: the savings base."""
     return c.spend_total(ledger(spark, folder))
 
 
 def spend_by_env(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, line count and share per environment tag value."""
     return c.spend_by_env(ledger(spark, folder))
 
 
 def env_spend_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Production spend over development spend."""
     return c.env_ratio(ledger(spark, folder))
 
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per calendar month with a text-bar length."""
     return c.monthly_spend(ledger(spark, folder))
 
 
 def mom_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of monthly spend against the previous observed month."""
     return c.mom_change(ledger(spark, folder))
 
 
 def tag_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of lines carrying each cost-allocation tag."""
     return c.tag_coverage(ledger(spark, folder))
 
 
 def tag_missing_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line lacking a tag, labelled service:usage_type(Env)."""
     return c.missing_tags(ledger(spark, folder))
 
 
 def unattributable_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend on lines missing Owner or CostCenter."""
     return c.unattributable_spend(ledger(spark, folder))
 
 
 def cost_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and share for on-demand, spot, EBS, S3 and compute."""
     return c.cost_categories(ledger(spark, folder))
 
 
 def storage_request_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage spend, S3 request spend and the S3 total."""
     return c.storage_split(ledger(spark, folder))
 
 
 def savings_spot(spark: SparkSession, folder: str) -> DataFrame:
+    """Savings range of moving on-demand compute to spot capacity."""
     return c.savings(ledger(spark, folder), SPOT)
 
 
 def savings_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Savings range of lifecycle rules on all S3 spend."""
     return c.savings(ledger(spark, folder), LIFECYCLE)
 
 
 def savings_idle(spark: SparkSession, folder: str) -> DataFrame:
+    """Savings range of terminating idle clusters."""
     return c.savings(ledger(spark, folder), IDLE)
 
 
 def savings_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Target spend, rates and savings range of every lever."""
     return c.savings_projections(ledger(spark, folder))
 
 
 def savings_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """All levers together, with projected spend and reduction."""
     return c.combined_savings(ledger(spark, folder))
 
 
 def spend_by_service_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per service, compute instances split by usage type."""
     return c.spend_by_group(ledger(spark, folder))
 
 

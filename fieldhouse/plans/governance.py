@@ -14,18 +14,22 @@ AS_OF = dt.date(2025, 12, 31)
 
 
 def budget_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend of the DataPlatform app tag against its budget threshold."""
     return g.budget_alerts(ledger(spark, folder))
 
 
 def budget_alert_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly budget check for every app tag value."""
     return g.budget_alerts_by_app(ledger(spark, folder))
 
 
 def storage_lifecycle_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed object with its age and lifecycle tier."""
     return g.lifecycle_tiers(objects(spark, folder), AS_OF)
 
 
 def storage_tier_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes, share and cost reduction per lifecycle tier."""
     return g.tier_savings(g.lifecycle_tiers(objects(spark, folder), AS_OF))
 
 

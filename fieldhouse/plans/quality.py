@@ -101,22 +101,27 @@ def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_batting(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean Batting rows: one per (playerID, yearID, stint)."""
     return q.validate(_batting(spark, folder), BATTING)
 
 
 def validate_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean Salaries rows: one per (playerID, yearID, teamID)."""
     return q.validate(landing(spark, folder, "Salaries"), SALARIES)
 
 
 def validate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean People rows: one per playerID."""
     return q.validate(landing(spark, folder, "People"), PEOPLE)
 
 
 def validate_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean Schools rows: one per schoolID."""
     return q.validate(landing(spark, folder, "Schools"), SCHOOLS)
 
 
 def validate_collegeplaying(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct clean CollegePlaying rows."""
     return q.validate(landing(spark, folder, "CollegePlaying"), COLLEGEPLAYING)
 
 
