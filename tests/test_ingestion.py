@@ -144,3 +144,12 @@ def test_csv_files_named_as_tables(spark, sf0001):
     results = ingestion.ingest_all(spark, landing, curated, fmt="csv", files_named_as_tables=True)
     parquet = ingestion.ingest_all(spark, sf0001, fresh())
     assert [r.summary_row()[:3] for r in results] == [r.summary_row()[:3] for r in parquet]
+
+
+def test_ingest_without_key_columns_keeps_passing_rows(spark):
+    from fieldhouse.specs import SCHOOLS, SCHOOLS_SCHEMA
+
+    rows = [("x", "N", "C", "S", "US"), ("x", "N", "C", "S", "US"), (None, "M", "C", "S", "US")]
+    df = spark.createDataFrame(rows, SCHOOLS_SCHEMA).drop("schoolID").withColumn("pad", F.lit(1))
+    result = ingestion.ingest_frame(df, SCHOOLS, os.path.join(fresh(), "Schools"))
+    assert (result.rows_read, result.rows_clean, result.dropped_by_step) == (3, 3, ())
