@@ -142,7 +142,9 @@ def rule_counts(spark: SparkSession, paths: IngestStreamPaths, spec: TableSpec =
     """Rows dropped per rule so far: ``step, rule, column_name, dropped``.
 
     Every rule of the table is listed, zero counts included. The duplicate
-    count is the passing rows minus the rows written.
+    count is the passing rows minus the rows written, so it is exact when
+    both queries have caught up with the same files (as after an
+    ``availableNow`` run of both).
     """
     steps = rule_steps(spark.createDataFrame([], spec.schema), spec)
     labels = spark.createDataFrame(
