@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.conditions import first_match
 from fieldhouse.functions.rounding import ratio
-from fieldhouse.operators.costs import money_sum
+from fieldhouse.operators.costs import money_sum, normalized_tag
 from fieldhouse.specs import DEFAULT_BUDGET, LIFECYCLE_TIERS, Budget
 
 THRESHOLD = "decimal(38,6)"
@@ -44,6 +44,22 @@ def budget_alerts(b: DataFrame, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
     )
 
 
+def budget_alerts_folded(b: DataFrame, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
+    """:func:`budget_alerts` with App spellings folded together.
+
+    Lines count when their App equals ``budget.app`` after both are folded
+    (lower case, no white space, hyphens or underscores), so 'DataPlatform',
+    'data-platform' and ' Data-Platform' all fall under one budget.
+    """
+    target = budget.app.lower()
+    for ch in (" ", "\t", "-", "_"):
+        target = target.replace(ch, "")
+    lines = b.filter(normalized_tag(F.col("App")) == target)
+    return _alerts(lines.groupBy("month"), budget.limit, budget.threshold_pct).select(
+        "month", "spend", "threshold", "alert"
+    )
+
+
 def budget_alerts_by_app(
     b: DataFrame, limit: Decimal = DEFAULT_BUDGET.limit,
     threshold_pct: Decimal = DEFAULT_BUDGET.threshold_pct,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.operators import governance as g
-from fieldhouse.plans.sqltext import LEDGER_CTE
+from fieldhouse.plans.sqltext import LEDGER_CTE, WHITE_SPACE, present
 from fieldhouse.plans.tables import ledger, objects
 
 AS_OF = dt.date(2025, 12, 31)
@@ -18,6 +18,11 @@ def budget_alert(spark: SparkSession, folder: str) -> DataFrame:
     return g.budget_alerts(ledger(spark, folder))
 
 
+def budget_alert_folded(spark: SparkSession, folder: str) -> DataFrame:
+    """The DataPlatform monthly budget check with App spellings folded together."""
+    return g.budget_alerts_folded(ledger(spark, folder))
+
+
 def budget_alert_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly budget check for every app tag value."""
     return g.budget_alerts_by_app(ledger(spark, folder))
@@ -44,6 +49,17 @@ m AS (
 SELECT month, spend, CAST(80 AS DECIMAL(38,6)) AS threshold, spend > 80 AS alert FROM m
 """
 
+BUDGET_ALERT_FOLDED_SQL = f"""
+WITH {LEDGER_CTE},
+m AS (
+    SELECT month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS spend
+    FROM ledger
+    WHERE {present('App')} AND lower(regexp_replace(App, '[{WHITE_SPACE}_-]+', '', 'g')) = 'dataplatform'
+    GROUP BY month
+)
+SELECT month, spend, CAST(80 AS DECIMAL(38,6)) AS threshold, spend > 80 AS alert FROM m
+"""
+
 BUDGET_ALERT_BY_APP_SQL = f"""
 WITH {LEDGER_CTE},
 m AS (

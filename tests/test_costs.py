@@ -222,3 +222,9 @@ def test_command_lines(spark, sf0001, capsys):
     assert teams.main(["--landing_prefix", sf0001, "--rows", "3"]) == 0
     out = capsys.readouterr().out
     assert "== combined_savings" in out and "HR_per_Million" in out
+
+
+def test_folded_budget_counts_every_spelling(sample):
+    rows = g.budget_alerts_folded(sample).collect()
+    assert len(rows) == 2 and all(r.alert for r in rows)
+    assert sum(r.spend for r in rows) == D("1479.200000")
