@@ -228,3 +228,14 @@ def test_folded_budget_counts_every_spelling(sample):
     rows = g.budget_alerts_folded(sample).collect()
     assert len(rows) == 2 and all(r.alert for r in rows)
     assert sum(r.spend for r in rows) == D("1479.200000")
+
+
+def test_tag_spellings_fold_together(spark):
+    day = dt.date(2025, 1, 1)
+    # Made-up environment spellings; tokens and blanks are missing, not spellings.
+    envs = ["prod", "Prod", " prod", "\tdev", "dev", "NA", "", "test"]
+    lines = scan_ledger(ledger_lines(spark, [_line(day, "2", Env=e) for e in envs]))
+    got = sorted((r.normalized, r.variant, r.n_lines, r.n_variants)
+                 for r in c.tag_value_variants(lines, tags=("Env",)).collect())
+    assert got == [("dev", "\tdev", 1, 2), ("dev", "dev", 1, 2),
+                   ("prod", " prod", 1, 3), ("prod", "Prod", 1, 3), ("prod", "prod", 1, 3)]
