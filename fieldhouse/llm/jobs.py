@@ -12,8 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldhouse.llm.copies import copy_classes
+from fieldhouse.llm.credentials import with_secrets
+from fieldhouse.llm.languages import find_languages, learn_languages
+from fieldhouse.llm.neardup import near_duplicates
 from fieldhouse.llm.packing import pack_documents
 from fieldhouse.llm.pieces import decode_ids, with_pieces
+from fieldhouse.llm.personal import with_personal
 from fieldhouse.plans.tables import table_path
 
 
@@ -55,3 +60,49 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id",
     )
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of equal texts and whether it stays."""
+    return copy_classes(read(spark, folder, "documents"))
+
+
+def span_digests(docs: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts and a digest of the spans of ``kinds``, and all spans as text, per document."""
+    written = "transform({}, s -> concat_ws(':', s.kind, s.start, s.end))"
+    chosen = f"filter({spans}, s -> s.kind in ({', '.join(map(repr, kinds))}))"
+    return docs.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter({spans}, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in kinds],
+        F.expr(f"sha2(concat_ws(',', {written.format(chosen)}), 256)").alias("base_sha256"),
+        F.expr(f"concat_ws(',', {written.format(spans)})").alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = with_personal(read(spark, folder, "documents").select("doc_id", "text"))
+    return span_digests(docs, "personal", ("email", "ip", "card", "phone"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    The other quarter, marked ``held_out``, measures the accuracy.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read(spark, folder, "documents")
+    model = learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), find_languages(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near duplicates and whether it stays."""
+    return near_duplicates(read(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document."""
+    docs = with_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    return span_digests(docs, "secrets", ("assign", "access", "hex"))
