@@ -111,12 +111,22 @@ def copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each class of equal texts, all columns kept."""
-    classes = copy_classes(docs, key, text)
-    stays = classes.where("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(plain_lower(F.col(text)), 256)
-    found = docs.withColumn("_own", digest)
-    kept = found.join(stays, found[key].eqNullSafe(stays["_key"]) & (found["_own"] == stays["_digest"]), "left_semi")
-    repeats = classes.groupBy(key, "text_sha256").count().where("count > 1")
-    if not repeats.isEmpty():  # rows that share both key and text
+    return one_of_each(docs, copy_classes(docs, key, text), key, "text_sha256", F.sha2(plain_lower(F.col(text)), 256))
+
+
+def one_of_each(docs: DataFrame, classes: DataFrame, key: str, digest: str, own: Column) -> DataFrame:
+    """The rows of ``docs`` that ``classes`` marks as ``kept``.
+
+    Rows are told apart by their key and the digest ``own`` of their text, which
+    ``classes`` has in column ``digest``; of rows that share both, one stays.
+    """
+    marks = classes.groupBy(F.col(key).alias("_key"), F.col(digest).alias("_digest")).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")
+    ).checkpoint()
+    dropped = marks.where("not _kept").select("_key", "_digest")
+    found = docs.withColumn("_own", own)
+    same = found[key].eqNullSafe(dropped["_key"]) & (found["_own"] == dropped["_digest"])
+    kept = found.join(dropped, same, "left_anti")
+    if not marks.where("_kept and _rows > 1").isEmpty():
         kept = kept.dropDuplicates([key, "_own"])
     return kept.drop("_own")

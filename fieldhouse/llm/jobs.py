@@ -16,9 +16,11 @@ from fieldhouse.llm.copies import copy_classes
 from fieldhouse.llm.credentials import with_secrets
 from fieldhouse.llm.languages import find_languages, learn_languages
 from fieldhouse.llm.neardup import near_duplicates
+from fieldhouse.llm.neighbours import nearest
 from fieldhouse.llm.packing import pack_documents
 from fieldhouse.llm.pieces import decode_ids, with_pieces
 from fieldhouse.llm.personal import with_personal
+from fieldhouse.llm.webpages import main_texts
 from fieldhouse.plans.tables import table_path
 
 
@@ -99,10 +101,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near duplicates and whether it stays."""
-    return near_duplicates(read(spark, folder, "documents"))
+    return near_duplicates(read(spark, folder, "documents")).drop("words_digest")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document."""
     docs = with_secrets(read(spark, folder, "documents").select("doc_id", "text"))
     return span_digests(docs, "secrets", ("assign", "access", "hex"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_texts(read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

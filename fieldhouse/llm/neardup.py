@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.components import components
+from fieldhouse.llm.copies import one_of_each
 from fieldhouse.workspace import shared_root
 
 SHINGLE_WORDS = 5
@@ -165,7 +166,8 @@ def near_duplicates(
     texts and texts without words stay alone.
 
     Columns: the key; ``class_id``, the smallest key of the class;
-    ``class_size``; ``kept``, true for one row of each class.
+    ``class_size``; ``kept``, true for one row of each class; ``words_digest``,
+    which tells different texts apart.
     """
     shared_root(docs.sparkSession)
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -195,7 +197,7 @@ def near_duplicates(
         roots = components(found.union(more), "a", "b")
 
     classed = named.join(roots, "node", "left").select(
-        "key", "row",
+        "key", "row", "node",
         F.coalesce("root", "node", F.concat(F.lit(b"alone"), F.col("row").cast("string").cast("binary"))).alias("class"),
     )
     classes = classed.groupBy("class").agg(
@@ -203,10 +205,20 @@ def near_duplicates(
         F.count(F.lit(1)).alias("class_size"),
     )
     return classed.join(classes, "class").select(
-        F.col("key").alias(key), "class_id", "class_size", (F.col("row") == F.col("stays")).alias("kept")
+        F.col("key").alias(key), "class_id", "class_size", (F.col("row") == F.col("stays")).alias("kept"),
+        F.col("node").alias("words_digest"),
     )
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each class of near duplicates, all columns kept.
+
+    Texts without words stay. Rows are told apart by key and words; of rows
+    that share both, one stays.
+    """
+    return one_of_each(docs, near_duplicates(docs, key, text), key, "words_digest", text_identity(F.col(text)))
+
+
 def separate_classes(grouped: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of texts that share a band group but no class so far.
 
