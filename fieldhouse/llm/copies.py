@@ -51,7 +51,7 @@ def plain_lower(text: Column) -> Column:
 def text_name(text: Column, seed: int) -> Column:
     @F.arrow_udf("bigint")
     def name(texts: pa.Array) -> pa.Array:
-        return pa.array([named_parts(t.encode(), seed)[0] for t in texts.to_pylist()], pa.int64())
+        return pa.array([named_parts(t.as_py().encode(), seed)[0] for t in texts], pa.int64())
 
     return name(text)
 
@@ -59,7 +59,7 @@ def text_name(text: Column, seed: int) -> Column:
 def text_parts(text: Column, seed: int) -> Column:
     @F.arrow_udf("array<struct<name: bigint, content: binary>>")
     def parts(texts: pa.Array) -> pa.Array:
-        rows = [named_parts(t.encode(), seed)[1] for t in texts.to_pylist()]
+        rows = [named_parts(t.as_py().encode(), seed)[1] for t in texts]
         kind = pa.list_(pa.struct([("name", pa.int64()), ("content", pa.binary())]))
         return pa.array([[{"name": n, "content": c} for n, c in row] for row in rows], kind)
 

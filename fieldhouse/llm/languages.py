@@ -8,19 +8,21 @@ every further language, so a few foreign words do not make a text bilingual.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANGUAGE = 4000  # about so many labelled texts are learned from
-REMEMBERED = 500_000  # words whose scores a worker keeps
+ROWS_PER_LANGUAGE = 1000  # about so many labelled texts are learned from
+REMEMBERED = 300_000  # words whose scores a worker keeps
 WORDS_AT_ONCE = 500_000
 UNDETERMINED = "und"
+READY: dict[str, LanguageModel] = {}  # the model a worker uses
 
 
 def trigrams(word: str) -> list[str]:
@@ -30,32 +32,42 @@ def trigrams(word: str) -> list[str]:
     return [padded[i : i + 3] for i in range(len(letters))]
 
 
-@dataclass
 class LanguageModel:
     """Trigram likelihoods per language, and the languages' shares of the labelled texts."""
 
-    names: list[str]
-    prior: np.ndarray
-    scores: dict[str, np.ndarray]
-    unseen: np.ndarray
-    rows: dict[str, int] = field(default_factory=dict)
-    table: list[np.ndarray] = field(default_factory=list)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"rows": {}, "table": []}
-
-    def row(self, word: str) -> int:
-        """Row of the word's log likelihoods in ``table``; -1 without letters."""
-        grams = trigrams(word)
-        if not grams:
-            at = -1
+    def __init__(self, names: list[str], prior: np.ndarray, grams: list[str], scores: np.ndarray):
+        self.names, self.prior, self.grams, self.scores = names, prior, grams, scores  # the last score is for other trigrams
+        self.label = uuid.uuid4().hex
+
+    def ready(self) -> LanguageModel:
+        """This model as the worker knows it, with the words it has met in earlier tasks."""
+        if self.label not in READY:
+            READY.clear()
+            READY[self.label] = self
+            self.place = {g: i for i, g in enumerate(self.grams)}
+            self.forget()
+        return READY[self.label]
+
+    def forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.table = np.zeros((0, len(self.names)), np.float32)
+
+    def meet(self, words: list[str]) -> None:
+        """Adds the words' log likelihoods to ``table``; words without letters get row -1."""
+        place, other = self.place, len(self.grams)
+        grams = [[place.get(g, other) for g in trigrams(w)] for w in words]
+        sizes = np.array([len(g) for g in grams])
+        starts = np.cumsum(sizes) - sizes
+        if sizes.any():
+            every = self.scores[np.fromiter(chain.from_iterable(grams), np.int64, sizes.sum())]
+            summed = np.add.reduceat(every, starts[sizes > 0]).astype(np.float32)
+            at = np.where(sizes > 0, len(self.table) + np.cumsum(sizes > 0) - 1, -1)
+            self.table = np.concatenate([self.table, summed])
         else:
-            at = len(self.table)
-            self.table.append(sum(self.scores.get(g, self.unseen) for g in grams))
-        self.rows[word] = at
-        return at
+            at = np.full(len(words), -1)
+        self.rows.update(zip(words, at.tolist()))
 
-    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[str]]]:
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, list[str]]]:
         """Main language, its share, and the set of languages of each text."""
         some, size = [], 0
         for text in texts:
@@ -68,12 +80,10 @@ class LanguageModel:
 
     def predict_words(self, texts: list[list[str]]) -> Iterator[tuple[str, float, list[str]]]:
         if len(self.rows) > REMEMBERED:
-            self.rows, self.table = {}, []
+            self.forget()
         known = self.rows
-        for words in texts:
-            for word in set(words).difference(known):
-                self.row(word)
-        at = np.fromiter((known[w] for words in texts for w in words), np.int64)
+        self.meet(list(set().union(*texts).difference(known)))
+        at = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64)
         text = np.repeat(np.arange(len(texts)), [len(w) for w in texts])[at >= 0]
         at = at[at >= 0]
         counts = np.bincount(text, minlength=len(texts))
@@ -81,7 +91,7 @@ class LanguageModel:
             yield from [(UNDETERMINED, 0.0, [])] * len(texts)
             return
         filled = np.flatnonzero(counts)
-        scores = np.asarray(self.table, np.float32)[at]
+        scores = self.table[at]
         shares, sets = mixtures(scores, counts[filled], self.prior)
         results = {}
         for own, found, chosen in zip(filled.tolist(), shares, sets):
@@ -140,7 +150,7 @@ def learn_languages(
     )
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(0), {}, np.zeros(0))
+        return LanguageModel([], np.zeros(0), [], np.zeros((1, 0)))
     parts = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, rows_per_language / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < parts[F.col("lang")] * 1_000_003
 
@@ -165,9 +175,9 @@ def learn_languages(
     for row in often:
         grams.setdefault(row["gram"], np.zeros(len(names)))[place[row["lang"]]] = row["n"]
     total = sum(grams.values(), np.zeros(len(names))) + 0.5 * (len(grams) + 1)
-    scores = {g: np.log((n + 0.5) / total) for g, n in grams.items()}
+    scores = np.log((np.array([*grams.values(), np.zeros(len(names))]) + 0.5) / total)
     prior = np.array([sizes[n] for n in names], float)
-    return LanguageModel(names, prior / prior.sum(), scores, np.log(0.5 / total))
+    return LanguageModel(names, prior / prior.sum(), list(grams), scores)
 
 
 def find_languages(text: Column, model: LanguageModel) -> Column:
@@ -177,7 +187,8 @@ def find_languages(text: Column, model: LanguageModel) -> Column:
     """
     @F.arrow_udf("struct<lang: string, score: double, languages: array<string>>")
     def found(texts: pa.Array) -> pa.Array:
-        rows = model.predict(texts.to_pylist()) if model.names else [(UNDETERMINED, 0.0, [])] * len(texts)
+        values = (t.as_py() for t in texts)
+        rows = model.ready().predict(values) if model.names else [(UNDETERMINED, 0.0, [])] * len(texts)
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("languages", pa.list_(pa.string()))])
         return pa.array([{"lang": a, "score": b, "languages": c} for a, b, c in rows], kind)
 

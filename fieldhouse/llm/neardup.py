@@ -16,7 +16,7 @@ copies so cost one comparison per member and band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from fieldhouse.workspace import shared_root
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
 SIMILARITY = 0.8
-REMEMBERED = 500_000  # words whose hashes a worker keeps
+REMEMBERED = 200_000  # words whose hashes a worker keeps
 SHINGLES_AT_ONCE = 1_000_000
 STEP = 0x9E3779B97F4A7C15
 
@@ -101,7 +101,7 @@ def band_keys(texts: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def in_slices(texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+def in_slices(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
     some, size = [], 0
     for text in texts:
         some.append(shingles(text))
@@ -118,7 +118,7 @@ def text_identity(text: Column) -> Column:
 
     @F.arrow_udf("binary")
     def digest(texts: pa.Array) -> pa.Array:
-        words = (" ".join((t or "").lower().split()) for t in texts.to_pylist())
+        words = (" ".join((t or "").lower().split()) for t in (x.as_py() for x in texts))
         return pa.array([xxhash.xxh3_128_digest(w) if w else None for w in words], pa.binary())
 
     return digest(text)
@@ -127,7 +127,7 @@ def text_identity(text: Column) -> Column:
 def text_bands(text: Column, bands: int, rows: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def keys(texts: pa.Array) -> pa.Array:
-        found = [band_keys(some, bands, rows) for some in in_slices(texts.to_pylist())]
+        found = [band_keys(some, bands, rows) for some in in_slices(t.as_py() for t in texts)]
         flat = np.concatenate(found).ravel() if found else np.zeros(0, np.int64)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * bands), pa.array(flat))
 
@@ -139,7 +139,7 @@ def text_shingles(text: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def hashes(texts: pa.Array) -> pa.Array:
-        rows = [np.unique(shingles(t).astype(np.uint32)).view(np.int32) for t in texts.to_pylist()]
+        rows = [np.unique(shingles(t).astype(np.uint32)).view(np.int32) for t in (x.as_py() for x in texts)]
         return pa.array(rows, pa.list_(pa.int32()))
 
     return hashes(text)

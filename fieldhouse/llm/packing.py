@@ -181,7 +181,7 @@ def pools(
     """Keys and token ids of the documents, as many at a time as make up a pool."""
     keys, tokens, size = [], [], 0
     for batch in batches:
-        own = [ids + end for ids in tokenizer.encode_all(batch.column(1).to_pylist())]
+        own = [ids + end for ids in tokenizer.encode_all(t.as_py() for t in batch.column(1))]
         keys.append(batch.column(0))
         tokens += own
         size += sum(map(len, own)) // 4

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space in pieces
-REMEMBERED = 500_000  # words whose ids a worker keeps
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED = 250_000  # words whose ids a worker keeps
+REMEMBERED_PAIRS = 600_000
 LONGEST_REMEMBERED = 48  # characters; longer stretches seldom recur
 
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 500_000  # words and stretches whose ids a worker keeps
+REMEMBERED = 250_000  # words and stretches whose ids a worker keeps
 LONGEST_REMEMBERED = 48  # characters
-CHARACTERS_AT_ONCE = 2_000_000  # of the texts whose words are held at a time
+CHARACTERS_AT_ONCE = 1_000_000  # of the texts whose words are held at a time
 WORD = re.compile(r"'?[^\W\d_]+(?:'[^\W\d_]+)*|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
 
 
@@ -43,7 +43,7 @@ class WordTokenizer:
         """Ids straight from the tokenizer."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         some, size = [], 0
         for text in texts:
