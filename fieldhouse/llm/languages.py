@@ -18,18 +18,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.llm.memory import remembered
+
 ROWS_PER_LANGUAGE = 1000  # about so many labelled texts are learned from
 REMEMBERED = 300_000  # words whose scores a worker keeps
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 250_000
 UNDETERMINED = "und"
-READY: dict[str, LanguageModel] = {}  # the model a worker uses
+
+
+def letters(word: str) -> str:
+    """The letters of a word between spaces, in lower case."""
+    word = word.lower()
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
 def trigrams(word: str) -> list[str]:
-    """Letter trigrams of a word between spaces; none without letters."""
-    letters = "".join(filter(str.isalpha, word.lower()))
-    padded = f" {letters} "
-    return [padded[i : i + 3] for i in range(len(letters))]
+    """Letter trigrams of a word, one around each letter; none without letters."""
+    padded = f" {letters(word)} "
+    return [padded[i : i + 3] for i in range(len(padded) - 2)]
+
+
+def trigram_codes(text: str) -> np.ndarray:
+    """A number for each trigram around a letter of ``text``."""
+    signs = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    places = np.flatnonzero(signs[1:-1] != ord(" ")) + 1
+    return signs[places - 1] << 42 | signs[places] << 21 | signs[places + 1]
 
 
 class LanguageModel:
@@ -41,12 +54,14 @@ class LanguageModel:
 
     def ready(self) -> LanguageModel:
         """This model as the worker knows it, with the words it has met in earlier tasks."""
-        if self.label not in READY:
-            READY.clear()
-            READY[self.label] = self
-            self.place = {g: i for i, g in enumerate(self.grams)}
-            self.forget()
-        return READY[self.label]
+        return remembered(self.label, self.prepared)
+
+    def prepared(self) -> LanguageModel:
+        codes = np.array([int(trigram_codes(g)[0]) for g in self.grams], np.int64)
+        self.order = np.argsort(codes)
+        self.codes = codes[self.order]
+        self.forget()
+        return self
 
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
@@ -54,18 +69,19 @@ class LanguageModel:
 
     def meet(self, words: list[str]) -> None:
         """Adds the words' log likelihoods to ``table``; words without letters get row -1."""
-        place, other = self.place, len(self.grams)
-        grams = [[place.get(g, other) for g in trigrams(w)] for w in words]
-        sizes = np.array([len(g) for g in grams])
-        starts = np.cumsum(sizes) - sizes
+        own = list(map(letters, words))
+        sizes = np.fromiter(map(len, own), np.int64, len(own))
         if sizes.any():
-            every = self.scores[np.fromiter(chain.from_iterable(grams), np.int64, sizes.sum())]
-            summed = np.add.reduceat(every, starts[sizes > 0]).astype(np.float32)
-            at = np.where(sizes > 0, len(self.table) + np.cumsum(sizes > 0) - 1, -1)
+            codes = trigram_codes(f" {' '.join(filter(None, own))} ")
+            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            rows = np.where(self.codes[at] == codes, self.order[at], len(self.grams))
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            summed = np.add.reduceat(self.scores[rows], starts).astype(np.float32)
+            places = np.where(sizes > 0, len(self.table) + np.cumsum(sizes > 0) - 1, -1)
             self.table = np.concatenate([self.table, summed])
         else:
-            at = np.full(len(words), -1)
-        self.rows.update(zip(words, at.tolist()))
+            places = np.full(len(words), -1)
+        self.rows.update(zip(words, places.tolist()))
 
     def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, list[str]]]:
         """Main language, its share, and the set of languages of each text."""

@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from fieldhouse.llm.components import components
 from fieldhouse.llm.copies import one_of_each
+from fieldhouse.llm.memory import remembered
 from fieldhouse.workspace import shared_root
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
 SIMILARITY = 0.8
 REMEMBERED = 200_000  # words whose hashes a worker keeps
-SHINGLES_AT_ONCE = 1_000_000
+SHINGLES_AT_ONCE = 500_000
 STEP = 0x9E3779B97F4A7C15
 
 
@@ -51,13 +52,11 @@ class WordHashes(dict):
         return found
 
 
-HASHES = WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Hashes of all five-word shingles of a text, in lower case; shorter texts are one shingle."""
     words = (text or "").lower().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    known = remembered("word hashes", WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     span = min(SHINGLE_WORDS, len(words))
     if not span:
         return hashes

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.llm.memory import remembered
+
 MARK = "▁"  # stands for a space in pieces
 REMEMBERED = 250_000  # words whose ids a worker keeps
 REMEMBERED_PAIRS = 600_000
@@ -215,10 +216,9 @@ def characters(raw: bytes) -> str:
         return raw[: fault.start].decode("utf-8") + "�" + characters(raw[fault.start + 1 :])
 
 
-@lru_cache(maxsize=2)
 def encoder(model_file: str) -> PieceEncoder:
     """The worker's encoder for a model file, loaded once."""
-    return PieceEncoder(model_file)
+    return remembered(("pieces", model_file), lambda: PieceEncoder(model_file))
 
 
 def encode_text(text: Column, model_file: str) -> Column:

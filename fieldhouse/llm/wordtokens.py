@@ -11,10 +11,11 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from fieldhouse.llm.memory import remembered
+
 REMEMBERED = 250_000  # words and stretches whose ids a worker keeps
 LONGEST_REMEMBERED = 48  # characters
 CHARACTERS_AT_ONCE = 1_000_000  # of the texts whose words are held at a time
@@ -101,7 +102,6 @@ class WordTokenizer:
         return found
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
     """The worker's tokenizer for a file, loaded once."""
-    return WordTokenizer(tokenizer_file)
+    return remembered(("words", tokenizer_file), lambda: WordTokenizer(tokenizer_file))
