@@ -13,8 +13,10 @@ are merged before they move.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from fieldhouse.workspace import shared_root
 
 BLOCK_BYTES = 4096
+ROWS_AT_ONCE = 500
 
 
 def named_parts(text: bytes, seed: int, block_bytes: int = BLOCK_BYTES) -> tuple[int, list[tuple[int, bytes]]]:
@@ -38,40 +41,46 @@ def named_parts(text: bytes, seed: int, block_bytes: int = BLOCK_BYTES) -> tuple
         contents = [bytes([level]) + b"".join(packed[at : at + 2]) for at in range(0, len(packed), 2)]
 
 
-def plain_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and all else unchanged; null counts as empty."""
+def compared(text: pa.Scalar) -> bytes:
+    """The bytes that decide about equality: A-Z in lower case, all else unchanged; nothing for null."""
+    return (text.as_py() or "").encode().lower()
 
-    @F.arrow_udf("string")
-    def lowered(texts: pa.Array) -> pa.Array:
-        return pc.ascii_lower(pc.fill_null(texts, ""))
 
-    return lowered(text)
+def text_name(text: Column, seed: int) -> Column:
+    """The ``name`` of a text and the ``digest`` of what is compared."""
 
+    @F.arrow_udf("struct<name: bigint, digest: string>")
+    def found(texts: pa.Array) -> pa.Array:
+        rows = ((named_parts(t, seed)[0], hashlib.sha256(t).hexdigest()) for t in map(compared, texts))
+        kind = pa.struct([("name", pa.int64()), ("digest", pa.string())])
+        return pa.array([{"name": name, "digest": digest} for name, digest in rows], kind)
 
-def text_name(text: Column, seed: int) -> Column:
-    @F.arrow_udf("bigint")
-    def name(texts: pa.Array) -> pa.Array:
-        return pa.array([named_parts(t.as_py().encode(), seed)[0] for t in texts], pa.int64())
+    return found(text)
 
-    return name(text)
 
+def text_digest(text: Column) -> Column:
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(compared(t)).hexdigest() for t in texts], pa.string())
+
+    return digest(text)
 
-def text_parts(text: Column, seed: int) -> Column:
-    @F.arrow_udf("array<struct<name: bigint, content: binary>>")
-    def parts(texts: pa.Array) -> pa.Array:
-        rows = [named_parts(t.as_py().encode(), seed)[1] for t in texts]
-        kind = pa.list_(pa.struct([("name", pa.int64()), ("content", pa.binary())]))
-        return pa.array([[{"name": n, "content": c} for n, c in row] for row in rows], kind)
 
-    return parts(text)
+def collision_free_seed(texts: DataFrame) -> int:
+    """The first seed under which different blocks and pairs of a column of texts have different names."""
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                named = [part for t in batch.column(0)[at : at + ROWS_AT_ONCE] for part in named_parts(compared(t), seed)[1]]
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*named), (pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "content"])
 
-def collision_free_seed(texts: DataFrame, text: str) -> int:
-    """The first seed under which different blocks and pairs of the table have different names."""
     seed = 0
     while True:
-        parts = texts.select(F.inline(text_parts(F.col(text), seed)))
-        shared = parts.groupBy("name").agg(F.min("content").alias("least"), F.max("content").alias("most"))
+        shared = texts.mapInArrow(parts, "name bigint, content binary").groupBy("name").agg(
+            F.min("content").alias("least"), F.max("content").alias("most")
+        )
         if shared.where("least != most").isEmpty():
             return seed
         seed += 1
@@ -89,14 +98,11 @@ def copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     spark = docs.sparkSession
     shared_root(spark)
-    texts = docs.select(F.col(key).alias("key"), plain_lower(F.col(text)).alias("compared"))
-    seed = collision_free_seed(texts, "compared")
-    named = texts.select(
-        "key",
-        text_name(F.col("compared"), seed).alias("name"),
-        F.sha2("compared", 256).alias("text_sha256"),
-        F.monotonically_increasing_id().alias("row"),
-    ).checkpoint()
+    seed = collision_free_seed(docs.select(text))
+    named = docs.select(
+        F.col(key).alias("key"), text_name(F.col(text), seed).alias("found"), F.monotonically_increasing_id().alias("row")
+    )
+    named = named.select("key", "row", "found.name", F.col("found.digest").alias("text_sha256")).checkpoint()
     classes = named.groupBy("name").agg(
         F.max(F.struct("key", "row")).alias("stays"), F.count(F.lit(1)).alias("group_size")
     )
@@ -111,7 +117,7 @@ def copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each class of equal texts, all columns kept."""
-    return one_of_each(docs, copy_classes(docs, key, text), key, "text_sha256", F.sha2(plain_lower(F.col(text)), 256))
+    return one_of_each(docs, copy_classes(docs, key, text), key, "text_sha256", text_digest(F.col(text)))
 
 
 def one_of_each(docs: DataFrame, classes: DataFrame, key: str, digest: str, own: Column) -> DataFrame:

@@ -9,7 +9,7 @@ every further language, so a few foreign words do not make a text bilingual.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldhouse.llm.memory import remembered
 
 ROWS_PER_LANGUAGE = 1000  # about so many labelled texts are learned from
-REMEMBERED = 300_000  # words whose scores a worker keeps
+REMEMBERED = 200_000  # words whose scores a worker keeps
 WORDS_AT_ONCE = 250_000
 UNDETERMINED = "und"
 
@@ -32,14 +32,9 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def trigrams(word: str) -> list[str]:
-    """Letter trigrams of a word, one around each letter; none without letters."""
-    padded = f" {letters(word)} "
-    return [padded[i : i + 3] for i in range(len(padded) - 2)]
-
-
-def trigram_codes(text: str) -> np.ndarray:
-    """A number for each trigram around a letter of ``text``."""
+def trigram_codes(words: Iterable[str]) -> np.ndarray:
+    """A number for the trigram around each letter of ``words``, which consist of letters only."""
+    text = f" {' '.join(words)} "
     signs = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
     places = np.flatnonzero(signs[1:-1] != ord(" ")) + 1
     return signs[places - 1] << 42 | signs[places] << 21 | signs[places + 1]
@@ -48,8 +43,11 @@ def trigram_codes(text: str) -> np.ndarray:
 class LanguageModel:
     """Trigram likelihoods per language, and the languages' shares of the labelled texts."""
 
-    def __init__(self, names: list[str], prior: np.ndarray, grams: list[str], scores: np.ndarray):
-        self.names, self.prior, self.grams, self.scores = names, prior, grams, scores  # the last score is for other trigrams
+    def __init__(self, names: list[str], prior: np.ndarray, codes: np.ndarray, scores: np.ndarray):
+        codes, scores = np.append(-1, codes), np.vstack([scores[-1:], scores])  # never without a code
+        order = np.argsort(codes)
+        self.names, self.prior, self.codes = names, prior, codes[order]
+        self.scores = scores[np.append(order, len(codes))]  # the last is for all other trigrams
         self.label = uuid.uuid4().hex
 
     def ready(self) -> LanguageModel:
@@ -57,9 +55,6 @@ class LanguageModel:
         return remembered(self.label, self.prepared)
 
     def prepared(self) -> LanguageModel:
-        codes = np.array([int(trigram_codes(g)[0]) for g in self.grams], np.int64)
-        self.order = np.argsort(codes)
-        self.codes = codes[self.order]
         self.forget()
         return self
 
@@ -72,9 +67,9 @@ class LanguageModel:
         own = list(map(letters, words))
         sizes = np.fromiter(map(len, own), np.int64, len(own))
         if sizes.any():
-            codes = trigram_codes(f" {' '.join(filter(None, own))} ")
+            codes = trigram_codes(filter(None, own))
             at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-            rows = np.where(self.codes[at] == codes, self.order[at], len(self.grams))
+            rows = np.where(self.codes[at] == codes, at, len(self.codes))
             starts = (np.cumsum(sizes) - sizes)[sizes > 0]
             summed = np.add.reduceat(self.scores[rows], starts).astype(np.float32)
             places = np.where(sizes > 0, len(self.table) + np.cumsum(sizes > 0) - 1, -1)
@@ -166,34 +161,33 @@ def learn_languages(
     )
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(0), [], np.zeros((1, 0)))
+        return LanguageModel([], np.zeros(0), np.zeros(0, np.int64), np.zeros((1, 0)))
     parts = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, rows_per_language / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < parts[F.col("lang")] * 1_000_003
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        found: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            words = Counter((lang, w) for t, lang in zip(*(c.to_pylist() for c in batch.columns)) for w in t.split())
-            for (lang, word), n in words.items():
-                for gram in trigrams(word):
-                    found[lang, gram] += n
-        rows = [(lang, gram, n) for (lang, gram), n in found.items()]
+            for text, lang in zip(*batch.columns):
+                codes, times = np.unique(trigram_codes(filter(None, map(letters, text.as_py().split()))), return_counts=True)
+                found[lang.as_py()].update(dict(zip(codes.tolist(), times.tolist())))
+        rows = [(lang, code, n) for lang, own in found.items() for code, n in own.items()]
         columns = zip(*rows) if rows else ([], [], [])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "gram", "n"]
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["lang", "code", "n"]
         )
 
-    counted = labelled.where(drawn).mapInArrow(count, "lang string, gram string, n bigint")
-    often = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1").collect()
+    counted = labelled.where(drawn).mapInArrow(count, "lang string, code bigint, n bigint")
+    often = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).where("n > 1").collect()
     names = sorted(sizes)
     place = {name: i for i, name in enumerate(names)}
-    grams: dict[str, np.ndarray] = {}
+    grams: dict[int, np.ndarray] = {}
     for row in often:
-        grams.setdefault(row["gram"], np.zeros(len(names)))[place[row["lang"]]] = row["n"]
+        grams.setdefault(row["code"], np.zeros(len(names)))[place[row["lang"]]] = row["n"]
     total = sum(grams.values(), np.zeros(len(names))) + 0.5 * (len(grams) + 1)
     scores = np.log((np.array([*grams.values(), np.zeros(len(names))]) + 0.5) / total)
     prior = np.array([sizes[n] for n in names], float)
-    return LanguageModel(names, prior / prior.sum(), list(grams), scores)
+    return LanguageModel(names, prior / prior.sum(), np.array(list(grams), np.int64), scores)
 
 
 def find_languages(text: Column, model: LanguageModel) -> Column:
