@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.llm.copies import without_copies
 from fieldhouse.llm.credentials import without_secrets
-from fieldhouse.llm.jobs import read, share_package, tokenizer
+from fieldhouse.llm.jobs import prepare_workers, read, tokenizer
 from fieldhouse.llm.languages import UNDETERMINED, find_languages, learn_languages
 from fieldhouse.llm.neardup import without_near_duplicates
 from fieldhouse.llm.packing import pack_documents
@@ -21,7 +21,7 @@ from fieldhouse.workspace import new_run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be told; a missing ``lang`` is filled in."""
-    share_package(spark)
+    prepare_workers(spark)
     found = docs.withColumn("_found", find_languages(F.col("text"), learn_languages(docs)))
     kept = found.where(F.col("_found.lang") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
@@ -29,13 +29,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    share_package(spark)
+    prepare_workers(spark)
     return without_copies(docs)
 
 
 def distinct_enough(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    share_package(spark)
+    prepare_workers(spark)
     return without_near_duplicates(docs)
 
 
@@ -46,7 +46,7 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents into sequences of up to 2048 tokens."""
-    share_package(spark)
+    prepare_workers(spark)
     return pack_documents(docs, tokenizer("word_bpe_49k.json"))
 
 

@@ -24,17 +24,21 @@ from fieldhouse.llm.webpages import main_texts
 from fieldhouse.plans.tables import table_path
 
 
-def share_package(spark: SparkSession) -> None:
-    """Lets Python workers on this machine import the package from where it runs.
+def prepare_workers(spark: SparkSession) -> None:
+    """Readies the session for Python workers that handle long texts.
 
-    On a cluster the package comes with the job (``--py-files``) instead.
+    Workers hold a batch of texts several times over, so batches are kept to a
+    few megabytes. On one machine workers import the package from where it
+    runs; on a cluster it comes with the job (``--py-files``).
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     spark.sparkContext.environment.setdefault("PYTHONPATH", root)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    share_package(spark)
+    prepare_workers(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
