@@ -124,14 +124,12 @@ def monthly_spend(b: DataFrame, bar_unit: int = 20) -> DataFrame:
     """Per calendar month: ``total`` and a text-bar length of one per ``bar_unit``.
 
     Every line counts; months without lines are absent. The bar length is
-    the total divided by ``bar_unit``, truncated and never below zero; it is
-    a display length, held at the largest INT for totals beyond that range
-    rather than failing the query.
+    the total divided by ``bar_unit``, truncated and never below zero. A length
+    beyond the range of INT raises an error; choose a coarser ``bar_unit`` then.
     """
     agg = b.groupBy("month").agg(money_sum(F.col("amount")).alias("total"))
     units = F.greatest(F.floor(F.col("total") / F.lit(bar_unit)), F.lit(0))
-    bar = F.least(units, F.lit(2**31 - 1)).cast("int")
-    return agg.withColumn("bar_length", bar)
+    return agg.withColumn("bar_length", units.cast("int"))
 
 
 def month_over_month(monthly: DataFrame) -> DataFrame:
@@ -350,17 +348,21 @@ def spend_by_group(b: DataFrame, split_service: str = "AmazonEC2") -> DataFrame:
 def duplicate_lines(lines: DataFrame, arrival: str = "exported_at") -> DataFrame:
     """Per month: lines delivered more than once, and the spend they repeat.
 
-    Lines are compared on every column but the delivery time. Within a group
+    Lines are compared as stored, on every column but the delivery time, by a
+    128-bit digest; only the digest, month, amount and delivery time are
+    shuffled. Within a group
     of equal lines, ``exact_repeats`` are copies with the same delivery time
     and ``redeliveries`` are later deliveries of the same line;
-    ``duplicate_amount`` is the amount of every copy after the first. The
-    comparison needs every column, so the lines are shuffled once by their
-    full content; nothing else is gathered.
+    ``duplicate_amount`` is the amount of every copy after the first.
     """
-    content = [c for c in lines.columns if c != arrival]
-    groups = lines.groupBy(*content).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.count_distinct(F.struct(F.col(arrival))).alias("_arrivals"),
+    content = F.struct(*[c for c in lines.columns if c != arrival])
+    narrow = lines.select(
+        F.trunc("date", "month").alias("month"), "amount", F.col(arrival).alias("_arrival"),
+        F.unhex(F.md5(F.to_json(content, {"ignoreNullFields": "false"}))).alias("_line"),
+    )
+    deliveries = narrow.groupBy("month", "amount", "_line", "_arrival").agg(F.count(F.lit(1)).alias("_n"))
+    groups = deliveries.groupBy("month", "amount", "_line").agg(
+        F.sum("_n").alias("_copies"), F.count(F.lit(1)).alias("_arrivals")
     )
     return groups.groupBy("month").agg(
         F.sum("_copies").cast("long").alias("n_lines"),

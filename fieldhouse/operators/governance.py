@@ -51,10 +51,7 @@ def budget_alerts_folded(b: DataFrame, budget: Budget = DEFAULT_BUDGET) -> DataF
     (lower case, no white space, hyphens or underscores), so 'DataPlatform',
     'data-platform' and ' Data-Platform' all fall under one budget.
     """
-    target = budget.app.lower()
-    for ch in (" ", "\t", "-", "_"):
-        target = target.replace(ch, "")
-    lines = b.filter(normalized_tag(F.col("App")) == target)
+    lines = b.filter(normalized_tag(F.col("App")) == normalized_tag(F.lit(budget.app)))
     return _alerts(lines.groupBy("month"), budget.limit, budget.threshold_pct).select(
         "month", "spend", "threshold", "alert"
     )

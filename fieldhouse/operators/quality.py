@@ -126,7 +126,7 @@ def deduplicate(df: DataFrame, keys, order_by=None) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.distinct()
-    order = list(order_by) if order_by else rest
+    order = [c for c in order_by if c not in keys] if order_by else rest
     tail = [c for c in rest if c not in order]
     picked = F.min(F.struct(*[F.col(c) for c in order + tail])).alias("_kept")
     return (
@@ -282,22 +282,21 @@ def quality_summary(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFr
 
 
 def approx_quality_summary(
-    df: DataFrame, spec: TableSpec, rsd: float = 0.01, rules=RANGE_RULES
+    df: DataFrame, spec: TableSpec, precision: int = 14, rules=RANGE_RULES
 ) -> DataFrame:
     """:func:`quality_summary` with the clean count estimated by HyperLogLog.
 
-    Needs no shuffle by key, so it stays cheap on very large tables; the
-    default relative standard deviation of 1% keeps the estimate well within
-    a few percent of the exact count.
+    Each task reduces its keys to one small sketch, so nothing is shuffled by
+    key. With the default ``precision`` the standard error is below 1%.
     """
     assert_schema(df, spec)
     steps = rule_steps(df, spec, rules)
     ok = first_failed_step(steps).isNull()
     keys = present_columns(df, spec.dedup_keys)
-    key = F.struct(*keys) if keys else F.struct(*df.columns)
+    key = F.xxhash64(F.to_json(F.struct(*(keys or df.columns)), {"ignoreNullFields": "false"}))
     counts = df.agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.approx_count_distinct(F.when(ok, key), rsd).alias("clean"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(ok, key), precision)), F.lit(0)).alias("clean"),
     )
     return counts.select(
         F.lit(spec.name).alias("table_name"),

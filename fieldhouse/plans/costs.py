@@ -108,7 +108,7 @@ def spend_by_service_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def billing_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: repeated and re-delivered ledger lines and the spend they repeat."""
-    return c.duplicate_lines(ledger(spark, folder))
+    return c.duplicate_lines(spark.read.parquet(table_path(folder, "billing_lines")))
 
 
 def tag_value_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ FROM s
 MONTHLY_SPEND_SQL = f"""
 WITH {LEDGER_CTE},
 m AS (SELECT month, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS total FROM ledger GROUP BY month)
-SELECT month, total, CAST(least(greatest({unscaled('total')} // 20000000, 0), 2147483647) AS INTEGER) AS bar_length
+SELECT month, total, CAST(greatest({unscaled('total')} // 20000000, 0) AS INTEGER) AS bar_length
 FROM m
 """
 
@@ -331,12 +331,12 @@ SELECT service, usage_type, amount,
 FROM g ORDER BY amount DESC
 """
 
-BILLING_DUPLICATE_LINES_SQL = f"""
-WITH {LEDGER_CTE},
-g AS (
-    SELECT month, amount, count(*) AS copies, count(DISTINCT struct_pack(t := exported_at)) AS arrivals
-    FROM ledger
-    GROUP BY date, service, usage_type, amount, App, Env, Owner, CostCenter, resource_id, month
+BILLING_DUPLICATE_LINES_SQL = """
+WITH g AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, amount,
+           count(*) AS copies, count(DISTINCT struct_pack(t := exported_at)) AS arrivals
+    FROM billing_lines
+    GROUP BY date, service, usage_type, amount, App, Env, Owner, CostCenter, resource_id
 )
 SELECT month, CAST(sum(copies) AS BIGINT) AS n_lines, CAST(count(*) AS BIGINT) AS n_distinct_lines,
        CAST(sum(copies - arrivals) AS BIGINT) AS exact_repeats,

@@ -152,15 +152,20 @@ def cost_report_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main(argv=None) -> int:
-    """Prints every section of the cost analysis of one ledger."""
+    """Prints the sections of the cost analysis of one ledger, or writes them in full."""
     parser = argparse.ArgumentParser(description="Cost analysis of a billing ledger.")
     parser.add_argument("--ledger", required=True, help="ledger file or folder")
     parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
+    parser.add_argument("--output", help="new folder for every section in full, as Parquet")
+    parser.add_argument("--rows", type=int, default=50, help="rows of a section to print")
     args, _unknown = parser.parse_known_args(argv)
     spark = SparkSession.builder.appName("fieldhouse-cost-report").getOrCreate()
     for name, frame in cost_report(read_billing(spark, args.ledger, args.format)).items():
-        print(f"== {name}")
-        frame.show(50, truncate=False)
+        if args.output:
+            frame.write.parquet(f"{args.output.rstrip('/')}/{name}")
+        else:
+            print(f"== {name} (first {args.rows} rows; --output writes all)")
+            frame.show(args.rows, truncate=False)
     return 0
 
 

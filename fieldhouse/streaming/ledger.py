@@ -157,7 +157,9 @@ def start_budget_alert(
         current.write.mode("overwrite").parquet(paths.output)
         try:
             earlier = spark.read.parquet(paths.events).filter(F.col("batch_id") < batch_id).select("month")
-        except AnalysisException:
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             earlier = None
         crossing = current.filter("alert")
         if earlier is not None:
