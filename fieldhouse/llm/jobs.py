@@ -34,7 +34,9 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    own = {"PYTHONPATH": root, "ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_ARENA_MAX": "1", "MALLOC_TRIM_THRESHOLD_": "1000000"}
+    for name, value in own.items():
+        spark.sparkContext.environment.setdefault(name, value)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldhouse.llm.memory import remembered
 
 ROWS_PER_LANGUAGE = 1000  # about so many labelled texts are learned from
-REMEMBERED = 200_000  # words whose scores a worker keeps
+REMEMBERED = 150_000  # words whose scores a worker keeps
 WORDS_AT_ONCE = 250_000
 UNDETERMINED = "und"
 

@@ -32,7 +32,7 @@ from fieldhouse.workspace import shared_root
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
 SIMILARITY = 0.8
-REMEMBERED = 200_000  # words whose hashes a worker keeps
+REMEMBERED = 150_000  # words whose hashes a worker keeps
 SHINGLES_AT_ONCE = 500_000
 STEP = 0x9E3779B97F4A7C15
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from fieldhouse.llm.memory import remembered
 
 MARK = "▁"  # stands for a space in pieces
-REMEMBERED = 250_000  # words whose ids a worker keeps
-REMEMBERED_PAIRS = 600_000
+REMEMBERED = 150_000  # words whose ids a worker keeps
+REMEMBERED_PAIRS = 400_000
 LONGEST_REMEMBERED = 48  # characters; longer stretches seldom recur
 
 

@@ -16,7 +16,7 @@ import numpy as np
 
 from fieldhouse.llm.memory import remembered
 
-REMEMBERED = 250_000  # words and stretches whose ids a worker keeps
+REMEMBERED = 150_000  # words and stretches whose ids a worker keeps
 LONGEST_REMEMBERED = 48  # characters
 CHARACTERS_AT_ONCE = 1_000_000  # of the texts whose words are held at a time
 WORD = re.compile(r"'?[^\W\d_]+(?:'[^\W\d_]+)*|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
