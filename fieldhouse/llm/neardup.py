@@ -9,9 +9,9 @@ for every register, so long texts cost little more than reading them.
 
 Registers are grouped into bands; texts that agree in a whole band are
 candidates. They are compared shingle by shingle with one text of their band
-group, and those that thereby fall into one class need no further comparison;
-only the rest is compared with the members of other classes. Large groups of
-copies so cost one comparison per member and band.
+group. While a group still holds several classes, its members are compared with
+another of its texts, as long as this links any. Each turn costs one comparison
+per member and band at most, however large a group of copies is.
 """
 
 from __future__ import annotations
@@ -190,10 +190,11 @@ def near_duplicates(
     pairs = grouped.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     found = links(pairs, sets, similarity).checkpoint()
     roots = components(found, "a", "b")
-    apart = separate_classes(grouped, roots)
-    more = links(apart, sets, similarity).checkpoint()
-    if not more.isEmpty():
-        roots = components(found.union(more), "a", "b")
+    turn = 1
+    while not (more := links(fresh_pairs(grouped, roots, turn), sets, similarity).checkpoint()).isEmpty():
+        found = found.union(more)
+        roots = components(found, "a", "b")
+        turn += 1
 
     classed = named.join(roots, "node", "left").select(
         "key", "row", "node",
@@ -218,16 +219,17 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     return one_of_each(docs, near_duplicates(docs, key, text), key, "words_digest", text_identity(F.col(text)))
 
 
-def separate_classes(grouped: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of texts that share a band group but no class so far.
+def fresh_pairs(grouped: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """For band groups that hold several classes, pairs of their members with another text than before.
 
-    One side is always outside the class of the group's centre; pairs with the
-    centre itself have been compared.
+    The text is drawn anew every turn from those outside the class of the
+    group's centre; members of its own class are left out.
     """
     root = F.coalesce("root", "node").alias("root")
     classed = grouped.join(roots, "node", "left").select("band", "centre", "node", root)
     centre_root = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-    classed = classed.join(centre_root, "centre", "left").withColumn("centre_root", F.coalesce("centre_root", "centre"))
-    outside = classed.where("root != centre_root").select("band", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    inside = classed.where("node != centre").select("band", F.col("node").alias("b"), F.col("root").alias("b_root"))
-    return outside.join(inside, "band").where("a_root != b_root").select("a", "b").distinct()
+    known = classed.join(centre_root, "centre", "left").withColumn("centre_root", F.coalesce("centre_root", "centre"))
+    drawn = F.min_by(F.struct("node", "root"), F.xxhash64("node", "band", F.lit(turn)))
+    fresh = known.where("root != centre_root").groupBy("band").agg(drawn.alias("fresh"))
+    pairs = classed.join(fresh, "band").where("root != fresh.root")
+    return pairs.select(F.col("node").alias("a"), F.col("fresh.node").alias("b")).distinct()
