@@ -8,10 +8,12 @@ weighted shingles. A shingle stops sending once its next arrival comes too late
 for every register, so long texts cost little more than reading them.
 
 Registers are grouped into bands; texts that agree in a whole band are
-candidates. They are compared shingle by shingle with one text of their band
-group, and those that thereby fall into one class need no further comparison;
-only the rest is compared with the members of other classes. Large groups of
-copies so cost one comparison per member and band.
+candidates. They are compared shingle by shingle with the most central text of
+their band group, the one that agrees most often with others, which for edited
+copies is the text they stem from. Members that thereby fall into one class need
+no further comparison. Between the classes that remain, texts are compared only
+if they share one of their rarest shingles, which every link must (prefix
+filtering), so a large group of copies does not grow into all its pairs.
 """
 
 from __future__ import annotations
@@ -153,6 +155,45 @@ def links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(enough).select("a", "b")
 
 
+def with_centres(grouped: DataFrame) -> DataFrame:
+    """Members of band groups (``band``, ``node``, ``size``) with the ``centre`` of their group.
+
+    The centre is the member whose groups are the largest taken together.
+    """
+    reach = grouped.groupBy("node").agg(F.sum("size").alias("reach"))
+    central = F.max(F.struct("reach", "node"))["node"].alias("centre")
+    return grouped.select("band", "node").join(grouped.join(reach, "node").groupBy("band").agg(central), "band")
+
+
+def unsettled(grouped: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts (``node``, ``root``) of band groups that hold more than one class."""
+    classed = grouped.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    mixed_bands = classed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return classed.join(mixed_bands, "band", "left_semi").select("node", "root").distinct()
+
+
+def rare_matches(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts (``a``, ``b``) of different classes that may be similar enough.
+
+    Shingles are ordered from rare to frequent. The first one that two similar
+    texts share leaves room for all others they must share after it, so only
+    the first few shingles of each text need to be matched, and only where both
+    positions leave that room. No pair that is similar enough is missed.
+    """
+    each = texts.select("node", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = each.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+    # shingles of one text only come first and match nothing; ``left`` counts a shingle and those after it
+    ranked = texts.select("node", "root", F.size("shingles").alias("all")).join(shared, "node").select(
+        "node", "root", "all", F.size("shared").alias("common"), F.posexplode("shared").alias("at", "found")
+    ).select("node", "root", "all", (F.col("common") - F.col("at")).alias("left"), F.col("found.shingle").alias("shingle"))
+    first = ranked.where(F.col("left") >= similarity * F.col("all") - 1e-6).checkpoint()
+    a, b = first.alias("a"), first.alias("b")
+    room = F.least("a.left", "b.left") * (1 + similarity) >= similarity * (F.col("a.all") + F.col("b.all")) - 1e-6
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, met & room).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text",
     similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -177,10 +218,8 @@ def near_duplicates(
     worded = named.where("node is not null")
     distinct = worded.groupBy("node").agg(F.min_by("row", "row").alias("row"), F.first("bands").alias("bands"))
     members = distinct.select("node", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(
-        F.min_by("node", F.xxhash64("node", "band")).alias("centre"), F.count(F.lit(1)).alias("size")
-    ).where("size > 1")
-    grouped = members.join(centres.select("band", "centre"), "band").checkpoint()
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    grouped = with_centres(members.join(sizes, "band").checkpoint()).checkpoint()
 
     involved = grouped.select("node").distinct()
     first = worded.join(involved, "node").groupBy("node").agg(F.min("row").alias("row"))
@@ -190,8 +229,8 @@ def near_duplicates(
     pairs = grouped.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     found = links(pairs, sets, similarity).checkpoint()
     roots = components(found, "a", "b")
-    apart = separate_classes(grouped, roots)
-    more = links(apart, sets, similarity).checkpoint()
+    apart = unsettled(grouped, roots)
+    more = links(rare_matches(sets.join(apart, "node"), similarity), sets, similarity).checkpoint()
     if not more.isEmpty():
         roots = components(found.union(more), "a", "b")
 
@@ -216,18 +255,3 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     that share both, one stays.
     """
     return one_of_each(docs, near_duplicates(docs, key, text), key, "words_digest", text_identity(F.col(text)))
-
-
-def separate_classes(grouped: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of texts that share a band group but no class so far.
-
-    One side is always outside the class of the group's centre; pairs with the
-    centre itself have been compared.
-    """
-    root = F.coalesce("root", "node").alias("root")
-    classed = grouped.join(roots, "node", "left").select("band", "centre", "node", root)
-    centre_root = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-    classed = classed.join(centre_root, "centre", "left").withColumn("centre_root", F.coalesce("centre_root", "centre"))
-    outside = classed.where("root != centre_root").select("band", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    inside = classed.where("node != centre").select("band", F.col("node").alias("b"), F.col("root").alias("b_root"))
-    return outside.join(inside, "band").where("a_root != b_root").select("a", "b").distinct()
