@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldhouse.functions.conditions import first_match
-from fieldhouse.specs import RANGE_RULES, RangeRule, TableSpec
+from fieldhouse.specs import RANGE_RULES, UNPARSED, RangeRule, TableSpec
 
 log = logging.getLogger(__name__)
 
 NOT_NULL = "not_null"
 RANGE = "range"
 DUPLICATE = "duplicate"
+UNPARSABLE = "unparsable"
 
 
 class SchemaDriftError(ValueError):
@@ -62,10 +63,10 @@ def check_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def assert_schema(df: DataFrame, spec: TableSpec) -> None:
     """Raises :class:`SchemaDriftError` when ``df`` is narrower than allowed."""
-    if spec.min_columns is not None and len(df.columns) < spec.min_columns:
+    width = len([c for c in df.columns if c != UNPARSED])
+    if spec.min_columns is not None and width < spec.min_columns:
         raise SchemaDriftError(
-            f"{spec.name}: expected at least {spec.min_columns} columns, "
-            f"got {len(df.columns)}"
+            f"{spec.name}: expected at least {spec.min_columns} columns, got {width}"
         )
 
 
@@ -86,8 +87,8 @@ def drop_null_keys(df: DataFrame, columns) -> DataFrame:
     return df.filter(cond)
 
 
-def _range_pass(df: DataFrame, rule: RangeRule) -> Column:
-    """Null-safe 'inside the bounds'; a null or unparsable value fails.
+def _inside(df: DataFrame, rule: RangeRule) -> Column:
+    """'Inside the bounds' as a filter condition that scans can apply; not true for nulls.
 
     A text column (one bad token makes an inferred column text) is read as a
     number with ``try_cast``, so an unparsable value fails the rule instead
@@ -101,7 +102,12 @@ def _range_pass(df: DataFrame, rule: RangeRule) -> Column:
         cond = cond & (c >= rule.low)
     if rule.high is not None:
         cond = cond & (c <= rule.high)
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def _range_pass(df: DataFrame, rule: RangeRule) -> Column:
+    """Null-safe :func:`_inside`, for labelling rows; a null or unparsable value fails."""
+    return F.coalesce(_inside(df, rule), F.lit(False))
 
 
 def filter_ranges(df: DataFrame, rules=RANGE_RULES) -> DataFrame:
@@ -109,7 +115,7 @@ def filter_ranges(df: DataFrame, rules=RANGE_RULES) -> DataFrame:
     cond = F.lit(True)
     for rule in rules:
         if rule.column in df.columns:
-            cond = cond & _range_pass(df, rule)
+            cond = cond & _inside(df, rule)
     return df.filter(cond)
 
 
@@ -140,8 +146,13 @@ def deduplicate(df: DataFrame, keys, order_by=None) -> DataFrame:
 # --- the rule chain ---------------------------------------------------------
 
 def rule_steps(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> list[Step]:
-    """The table's applicable rules in order: not-null, ranges, duplicates."""
+    """The table's applicable rules in order: parsing, not-null, ranges, duplicates.
+
+    Parsing is a rule only if the table was read with its unparsed values.
+    """
     steps: list[Step] = []
+    if UNPARSED in df.columns:
+        steps.append(Step(1, UNPARSABLE, "any", F.col(UNPARSED).isNull()))
     for c in present_columns(df, spec.not_null):
         steps.append(Step(len(steps) + 1, NOT_NULL, c, F.col(c).isNotNull()))
     for rule in rules:
@@ -169,8 +180,9 @@ def validate(df: DataFrame, spec: TableSpec, rules=RANGE_RULES) -> DataFrame:
     range rules.
     """
     assert_schema(df, spec)
-    steps = rule_steps(df, spec, rules)
-    passing = df.filter(first_failed_step(steps).isNull())
+    if UNPARSED in df.columns:
+        df = df.filter(F.col(UNPARSED).isNull()).drop(UNPARSED)
+    passing = filter_ranges(drop_null_keys(df, spec.not_null), rules)
     return deduplicate(passing, spec.dedup_keys)
 
 

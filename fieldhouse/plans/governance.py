@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldhouse.operators import governance as g
 from fieldhouse.plans.sqltext import LEDGER_CTE, WHITE_SPACE, present
 from fieldhouse.plans.tables import ledger, objects
+from fieldhouse.specs import DEFAULT_BUDGET
 
 AS_OF = dt.date(2025, 12, 31)
 
 
 def budget_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend of the DataPlatform app tag against its budget threshold."""
-    return g.budget_alerts(ledger(spark, folder))
+    return g.budget_alerts(ledger(spark, folder, app=DEFAULT_BUDGET.app))
 
 
 def budget_alert_folded(spark: SparkSession, folder: str) -> DataFrame:

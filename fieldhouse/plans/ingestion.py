@@ -38,7 +38,7 @@ from fieldhouse.operators.quality import (
 from fieldhouse.plans.quality import DQ_REJECTED_ROWS_SQL, VALIDATE_BATTING_SQL, summary_sql
 from fieldhouse.sources.landing import read_landing
 from fieldhouse.sources.sinks import write_curated
-from fieldhouse.specs import BATTING, COLLEGEPLAYING, LANDING_TABLES, PEOPLE, SALARIES, SCHOOLS, TableSpec
+from fieldhouse.specs import BATTING, COLLEGEPLAYING, LANDING_TABLES, PEOPLE, SALARIES, SCHOOLS, UNPARSED, TableSpec
 from fieldhouse.workspace import new_run_dir
 
 SUMMARY_SCHEMA = (
@@ -91,12 +91,15 @@ def ingest_frame(
     steps = rule_steps(df, spec)
     keys = present_columns(df, spec.dedup_keys)
     labeled = df.withColumn("_failed", first_failed_step(steps))
+    columns = [c for c in df.columns if c != UNPARSED]
+    ok = F.col("_failed").isNull()
     if keys:
-        rest = [c for c in df.columns if c not in keys]
+        # rejected rows are only counted, so none of their content is shuffled
+        rest = [c for c in columns if c not in keys]
         aggs = [F.count(F.lit(1)).alias("_n")]
         if rest:
-            aggs.append(F.min(F.struct(*rest)).alias("_kept"))
-        grouped = labeled.groupBy(*keys, "_failed").agg(*aggs)
+            aggs.append(F.min(F.when(ok, F.struct(*rest))).alias("_kept"))
+        grouped = labeled.groupBy(*[F.when(ok, F.col(k)).alias(k) for k in keys], "_failed").agg(*aggs)
         rows = grouped.select(*keys, "_failed", "_n", *(["_kept.*"] if rest else []))
     else:
         rows = labeled.withColumn("_n", F.lit(1))
@@ -104,7 +107,6 @@ def ingest_frame(
     if partitioned:
         rows = rows.hint("rebalance", spec.partition_by)
 
-    ok = F.col("_failed").isNull()
     row_steps = [s for s in steps if s.passes is not None]
     obs = Observation(f"ingest_{spec.name}_{uuid.uuid4().hex[:8]}")
     observed = rows.observe(
@@ -115,7 +117,7 @@ def ingest_frame(
         *[F.sum(F.when(F.col("_failed") == s.step, F.col("_n"))).alias(f"s{s.step}")
           for s in row_steps],
     )
-    clean = observed.filter(ok).select(*df.columns)
+    clean = observed.filter(ok).select(*columns)
     write_curated(clean, path, spec.partition_by, table=table, rebalance=False)
 
     m = {k: (v or 0) for k, v in obs.get.items()}
@@ -138,19 +140,24 @@ def ingest_table(
     table: str | None = None,
     quarantine: bool = False,
     partition_by: str | None = None,
+    infer: bool = False,
+    multi_line: bool = False,
 ) -> IngestResult:
     """Scan, validate and write one landing table.
 
     ``spec`` is a contract or a landing table name. ``partition_by``
     overrides the contract's partition column. With ``quarantine`` the rows
     failing a not-null or range rule are also written, with the rule they
-    failed, beside the curated table.
+    failed, beside the curated table. Rows with a value that does not parse as
+    declared fail the first rule; their quarantined rows list these values.
+    ``infer`` and ``multi_line`` are those of
+    :func:`~fieldhouse.sources.landing.read_landing`.
     """
     if isinstance(spec, str):
         spec = spec_for(spec)
     if partition_by is not None:
         spec = replace(spec, partition_by=partition_by)
-    df = read_landing(spark, landing_prefix, spec, fmt)
+    df = read_landing(spark, landing_prefix, spec, fmt, infer=infer, multi_line=multi_line, keep_unparsed=True)
     result = ingest_frame(df, spec, curated_path(curated_prefix, spec), table)
     if quarantine:
         write_curated(rejected_rows(df, spec), quarantine_path(curated_prefix, spec), rebalance=False)
@@ -165,6 +172,8 @@ def ingest_all(
     fmt: str = "parquet",
     table_prefix: str | None = None,
     files_named_as_tables: bool = False,
+    infer: bool = False,
+    multi_line: bool = False,
 ) -> list[IngestResult]:
     """Ingests the tables in order, stopping at the first failure.
 
@@ -178,7 +187,9 @@ def ingest_all(
         if files_named_as_tables:
             spec = replace(spec, file_stem=spec.name)
         table = f"{table_prefix}{spec.stem}" if table_prefix else None
-        results.append(ingest_table(spark, spec, landing_prefix, curated_prefix, fmt, table))
+        results.append(ingest_table(
+            spark, spec, landing_prefix, curated_prefix, fmt, table, infer=infer, multi_line=multi_line
+        ))
     return results
 
 
@@ -270,11 +281,14 @@ def main(argv=None) -> int:
     parser.add_argument("--table_prefix", default=None, help="register tables as <prefix><table>")
     parser.add_argument("--files_named_as_tables", action="store_true",
                         help="landing files are Batting.csv, ... rather than batting.csv, ...")
+    parser.add_argument("--infer", action="store_true", help="infer CSV types instead of using the declared ones")
+    parser.add_argument("--multi_line", action="store_true", help="CSV fields may hold line breaks")
     args, _unknown = parser.parse_known_args(argv)
     spark = SparkSession.builder.appName(f"fieldhouse-ingestion-{args.env}").getOrCreate()
     results = ingest_all(
         spark, args.landing_prefix, args.curated_prefix, fmt=args.format,
         table_prefix=args.table_prefix, files_named_as_tables=args.files_named_as_tables,
+        infer=args.infer, multi_line=args.multi_line,
     )
     for r in results:
         print(

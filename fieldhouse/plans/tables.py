@@ -18,9 +18,9 @@ def landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_landing(spark, folder, SPECS_BY_NAME[name])
 
 
-def ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The billing ledger, missing-value tokens nulled and months added."""
-    return read_billing(spark, table_path(folder, "billing_lines"))
+def ledger(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
+    """The billing ledger (or its lines of one app), missing-value tokens nulled and months added."""
+    return read_billing(spark, table_path(folder, "billing_lines"), app=app)
 
 
 def objects(spark: SparkSession, folder: str) -> DataFrame:

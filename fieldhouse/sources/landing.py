@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldhouse.specs import TableSpec
+from fieldhouse.specs import STORED_NAMES, UNPARSED, TableSpec
 
 
 def landing_path(prefix: str, table: TableSpec | str, fmt: str = "parquet") -> str:
@@ -15,12 +15,6 @@ def landing_path(prefix: str, table: TableSpec | str, fmt: str = "parquet") -> s
     return f"{prefix.rstrip('/')}/{stem}.{fmt}"
 
 
-def _declared(schema: T.StructType, names) -> T.StructType:
-    """The declared type of each stored column; undeclared columns as text."""
-    types = {f.name: f.dataType for f in schema.fields}
-    return T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in names])
-
-
 def read_landing(
     spark: SparkSession,
     prefix: str,
@@ -28,37 +22,45 @@ def read_landing(
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     infer: bool = False,
+    multi_line: bool = False,
+    keep_unparsed: bool = False,
 ) -> DataFrame:
     """Reads one landing table from a local or object-store prefix.
 
-    The stored columns are kept as they are, names and order included, so a
-    file that lost or gained columns shows it and the width check can catch
-    it. With a spec (or an explicit ``schema``) each stored column that the
-    schema declares gets the declared type: CSV columns are parsed as that
-    type (a value that does not parse becomes null), other formats are
-    converted with ``try_cast`` where the stored type differs. With
-    ``infer``, CSV types are inferred in an extra pass instead.
+    The stored columns are kept as they are, order included, so a file that
+    lost or gained columns shows it and the width check can catch it; only
+    ``2B`` and ``3B`` are renamed to ``doubles`` and ``triples``. With a spec
+    (or an explicit ``schema``) each stored column that the schema declares
+    gets the declared type, and a value that does not parse becomes null. With
+    ``keep_unparsed`` such values are listed as ``column=value`` in the extra
+    column ``_unparsed`` (null where all parsed), which is there only if some
+    column needed parsing. With ``infer``, CSV types are inferred in an extra
+    pass instead.
+
+    In CSV files an empty field is null and a quoted empty one is empty text.
+    Fields that hold line breaks need ``multi_line``, which keeps Spark from
+    splitting files over tasks.
     """
     if schema is None and isinstance(table, TableSpec) and not infer:
         schema = table.schema
-    path = landing_path(prefix, table, fmt)
+    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = (
-            spark.read.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+        reader = reader.options(
+            header=True, enforceSchema=False, inferSchema=schema is None, multiLine=multi_line,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="\0",
         )
-        if schema is None:
-            return reader.option("inferSchema", True).csv(path)
-        header = reader.csv(path).columns
-        return reader.schema(_declared(schema, header)).option("enforceSchema", False).csv(path)
-    df = spark.read.format(fmt).load(path)
+    df = reader.load(landing_path(prefix, table, fmt))
+    df = df.withColumnsRenamed({old: new for old, new in STORED_NAMES.items() if new not in df.columns})
     if schema is None:
         return df
     want = {f.name: f.dataType for f in schema.fields}
-    cols = [
-        F.col(c).try_cast(want[c]).alias(c)
-        if c in want and df.schema[c].dataType != want[c] else F.col(c)
-        for c in df.columns
-    ]
+    parsed = {c: F.col(c).try_cast(want[c]) for c in df.columns if c in want and df.schema[c].dataType != want[c]}
+    cols = [parsed[c].alias(c) if c in parsed else F.col(c) for c in df.columns]
+    if keep_unparsed and parsed:
+        failed = [
+            F.when(value.isNull() & (F.trim(F.col(c).cast("string")) != ""), F.concat(F.lit(f"{c}="), F.col(c).cast("string")))
+            for c, value in parsed.items()
+        ]
+        found = F.array_compact(F.array(*failed))
+        cols.append(F.when(F.size(found) > 0, found).alias(UNPARSED))
     return df.select(*cols)

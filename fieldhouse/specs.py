@@ -43,6 +43,12 @@ class TableSpec:
         return self.file_stem or self.name.lower()
 
 
+# Columns of landing files whose names differ from the declared ones.
+STORED_NAMES: dict[str, str] = {"2B": "doubles", "3B": "triples"}
+
+# Column that lists the values of a row that did not parse as declared.
+UNPARSED = "_unparsed"
+
 # Range rules, applied in this order to any table holding the column.
 RANGE_RULES: tuple[RangeRule, ...] = (
     RangeRule("yearID", 1800, 2100),
