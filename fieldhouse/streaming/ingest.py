@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.operators.quality import DUPLICATE, present_columns, first_failed_step, rule_steps
 from fieldhouse.specs import BATTING, TableSpec
+from fieldhouse.streaming.snapshots import latest_snapshot, write_snapshot
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -85,8 +86,10 @@ def start_ingest(
     The stream appends unpartitioned files by default: a micro-batch is
     small, and splitting each one by season would write a file per season
     per task per batch. Pass ``partition_by`` to partition anyway; the
-    daily batch ingestion rewrites the partitioned table in any case.
+    daily batch ingestion rewrites the partitioned table in any case. State,
+    one entry per key ever seen, is kept in RocksDB rather than executor heap.
     """
+    use_rocksdb_state(rows.sparkSession)
     steps = rule_steps(rows, spec)
     keys = present_columns(rows, spec.dedup_keys)
     labeled = rows.withColumn("_failed", first_failed_step(steps))
@@ -111,13 +114,13 @@ def start_ingest(
         label_col = F.when(F.col("_failed") == step, F.lit(column)).otherwise(label_col)
     counts = labeled.groupBy("_failed").agg(F.count(F.lit(1)).alias("rows"))
 
-    def write_counts(batch: DataFrame, _batch_id: int) -> None:
-        batch.select(
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch.select(
             F.col("_failed").alias("step"),
             label_rule.alias("rule"),
             label_col.alias("column_name"),
             F.col("rows").cast("long").alias("rows"),
-        ).write.mode("overwrite").parquet(paths.counts)
+        ), paths.counts, batch_id)
 
     counter = (
         counts.writeStream.outputMode("complete")
@@ -150,7 +153,7 @@ def rule_counts(spark: SparkSession, paths: IngestStreamPaths, spec: TableSpec =
     labels = spark.createDataFrame(
         [(s.step, s.rule, s.column_name) for s in steps], "step int, rule string, column_name string"
     )
-    counts = spark.read.parquet(paths.counts)
+    counts = latest_snapshot(spark, paths.counts)
     failed = counts.filter(F.col("step").isNotNull()).select(
         F.col("step").cast("int").alias("step"), F.col("rows").alias("d")
     )

@@ -27,6 +27,9 @@ from fieldhouse.operators.costs import money_sum, share_of_total
 from fieldhouse.operators.governance import threshold_value
 from fieldhouse.sources.billing import scan_ledger
 from fieldhouse.specs import BILLING_SCHEMA, COST_TAGS, DEFAULT_BUDGET, Budget
+from fieldhouse.streaming.snapshots import latest_snapshot, write_snapshot
+
+EVENT_SCHEMA = "month date, spend decimal(28,6), threshold decimal(38,6), batch_id int"
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,8 @@ def _run(agg: DataFrame, paths: StreamPaths, on_batch, available_now: bool, trig
 
 
 def _snapshot(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch, path, batch_id)
     return write
 
 
@@ -112,10 +115,8 @@ def start_spend_by_service(
     lines: DataFrame, paths: StreamPaths, available_now: bool = True, trigger_seconds: int = 60
 ):
     """Starts the spend-by-service query; shares are taken per snapshot."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.withColumn("pct_of_total", share_of_total("amount")).write.mode("overwrite").parquet(
-            paths.output
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch.withColumn("pct_of_total", share_of_total("amount")), paths.output, batch_id)
     return _run(service_totals(lines), paths, write, available_now, trigger_seconds)
 
 
@@ -124,16 +125,16 @@ def start_tag_coverage(
     trigger_seconds: int = 60,
 ):
     """Starts the tag-coverage query; the snapshot has one row per tag."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         rows = [F.struct(F.lit(t).alias("tag"), F.col(f"c{i}").alias("covered")) for i, t in enumerate(tags)]
         per_tag = batch.select("total_rows", F.inline(F.array(*rows)))
-        per_tag.select(
+        write_snapshot(per_tag.select(
             "tag",
             F.col("covered").cast("long").alias("covered"),
             F.col("total_rows").cast("long").alias("total_rows"),
             ratio(F.col("covered") * 100, F.col("total_rows")).alias("pct"),
             F.when(F.col("covered") == F.col("total_rows"), "OK").otherwise("!!").alias("status"),
-        ).write.mode("overwrite").parquet(paths.output)
+        ), paths.output, batch_id)
     return _run(tag_counts(lines, tags), paths, write, available_now, trigger_seconds)
 
 
@@ -144,9 +145,9 @@ def start_budget_alert(
     """Starts the budget query.
 
     Besides the current monthly snapshot, it appends an alert event the
-    first time a month's spend goes above the threshold. Events are written
-    per micro-batch under ``batch_id=<n>``; a replayed batch ignores and
-    rewrites its own earlier events, so each month alerts exactly once.
+    first time a month's spend goes above the threshold. Only micro-batches in
+    which a month crosses write events, under ``batch_id=<n>``; a replayed batch
+    ignores and rewrites its own earlier events, so each month alerts exactly once.
     """
     spark = lines.sparkSession
 
@@ -154,19 +155,13 @@ def start_budget_alert(
         current = batch.withColumn("threshold", threshold_value(budget.limit, budget.threshold_pct)).withColumn(
             "alert", F.col("spend") > F.col("threshold")
         ).select("month", "spend", "threshold", "alert").persist()
-        current.write.mode("overwrite").parquet(paths.output)
-        try:
-            earlier = spark.read.parquet(paths.events).filter(F.col("batch_id") < batch_id).select("month")
-        except AnalysisException as fault:
-            if fault.getCondition() != "PATH_NOT_FOUND":
-                raise
-            earlier = None
-        crossing = current.filter("alert")
-        if earlier is not None:
-            crossing = crossing.join(earlier, "month", "left_anti")
-        crossing.select("month", "spend", "threshold").write.mode("overwrite").parquet(
-            f"{paths.events}/batch_id={batch_id}"
-        )
+        write_snapshot(current, paths.output, batch_id)
+        earlier = read_alert_events(spark, paths).filter(F.col("batch_id") < batch_id)
+        crossing = current.filter("alert").join(earlier.select("month"), "month", "left_anti")
+        if not crossing.isEmpty():
+            crossing.select("month", "spend", "threshold").coalesce(1).write.mode("overwrite").parquet(
+                f"{paths.events}/batch_id={batch_id}"
+            )
         current.unpersist()
 
     return _run(budget_totals(lines, budget), paths, write, available_now, trigger_seconds)
@@ -174,9 +169,14 @@ def start_budget_alert(
 
 def read_snapshot(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The latest complete result a ledger query has written."""
-    return spark.read.parquet(paths.output)
+    return latest_snapshot(spark, paths.output)
 
 
 def read_alert_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every alert event raised so far, with the micro-batch that raised it."""
-    return spark.read.parquet(paths.events)
+    try:
+        return spark.read.parquet(paths.events)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], EVENT_SCHEMA)  # no month has crossed its threshold yet

@@ -3,12 +3,16 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql import functions as F
+
 from fieldhouse.operators import costs as c
 from fieldhouse.operators import governance as g
 from fieldhouse.operators import quality as q
 from fieldhouse.sources.billing import scan_ledger
 from fieldhouse.specs import BATTING, Budget
 from fieldhouse.streaming import ingest, ledger
+from fieldhouse.streaming.snapshots import latest_snapshot, write_snapshot
 from tests.builders import bat, batting, ledger_lines
 from tests.test_quality import EDGE_ROWS
 
@@ -83,6 +87,8 @@ def test_budget_alert_fires_once_per_month(spark):
     # Each month alerts once, with the spend that first crossed the threshold.
     assert [m for m, _, _ in events] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
     assert all(s > 80 for _, s, _ in events)
+    written = {f for f in os.listdir(paths.events) if f.startswith("batch_id=")}
+    assert written == {f"batch_id={b}" for _, _, b in events}  # batches without a crossing write nothing
     final = sorted(ledger.read_snapshot(spark, paths).collect())
     lines = scan_ledger(ledger_lines(spark, FIRST + SECOND + [_line(dt.date(2025, 1, 30), "5")]))
     assert final == sorted(g.budget_alerts(lines, budget).collect())
@@ -109,3 +115,15 @@ def test_streaming_ingest_keeps_one_row_per_key(spark):
     assert counts[("duplicate", "playerID,yearID,stint")] == 3
     assert counts[("range", "yearID")] == 2
     assert sum(counts.values()) == len(everything) - len(out)
+
+
+def test_failed_snapshot_leaves_the_previous_result(spark):
+    path = tempfile.mkdtemp(prefix="snapshot-") + "/totals"
+    for batch in range(5):
+        write_snapshot(spark.range(batch, batch + 2), path, batch)
+    with pytest.raises(Exception, match="made to fail"):
+        write_snapshot(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path, 5)
+    assert sorted(r.id for r in latest_snapshot(spark, path).collect()) == [4, 5]
+    write_snapshot(spark.range(5, 7), path, 5)
+    assert sorted(r.id for r in latest_snapshot(spark, path).collect()) == [5, 6]
+    assert len(os.listdir(path)) == 2
