@@ -5,10 +5,10 @@ equally often on each of the host's pages have equal occurrence vectors and
 form an equivalence class; classes found on a good part of the pages are the
 template, and since an element's path holds its parents, they nest by
 themselves. What a template holds between its elements are slots. A slot with
-the same text everywhere belongs to the template too; menus, adverts, forms,
-comments and the like are told by their elements and class names. The
-remaining slots are the article; where a page marks its article, the slots in
-it.
+the same text everywhere belongs to the template too, inside a marked article
+as well; menus, adverts, forms, comments and the like are told by their elements
+and class names. The remaining slots are the article; where some of them stand in
+an element that marks the article, only those.
 
 Occurrence vectors are compared by a sum of digests that is built up before
 anything is shuffled, so a host may hold any share of the pages.
@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.workspace import shared_root
+
 #: Elements that start a block of text.
 BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
@@ -152,11 +154,13 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(found: DataFrame, least_pages: int = 3, least_share: float = 0.3) -> DataFrame:
-    """For each host and path whether the slot belongs to the site's template (``host``, ``path``, ``fixed``).
+    """For each host the paths of slots that belong to the site's template (``host``, ``fixed``).
 
-    ``found`` has a row per slot of a page. A path is fixed when its equivalence
-    class occurs on ``least_share`` of the host's pages, ``least_pages`` at
-    least, and its text is the same on all of them.
+    ``found`` has a row per slot of a page, and one without a path for the page
+    itself; pages with equal slots share their ``row``, so copies of a page
+    don't make its text a template. A path is fixed when its equivalence class
+    occurs on ``least_share`` of the host's pages, ``least_pages`` at least, and
+    its text is the same on all of them.
     """
     per_page = found.groupBy("host", "row", "path").agg(
         F.count(F.lit(1)).alias("times"), F.min("digest").alias("least"), F.max("digest").alias("most")
@@ -164,12 +168,12 @@ def site_templates(found: DataFrame, least_pages: int = 3, least_share: float =
     paths = per_page.groupBy("host", "path").agg(
         F.sum(F.xxhash64("row", "times").cast("decimal(38,0)")).alias("vector"),
         F.count(F.lit(1)).alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"),
-    )
+    ).checkpoint()
     classes = paths.groupBy("host", "vector").agg(F.max("pages").alias("support"))
-    hosts = per_page.groupBy("host").agg(F.approx_count_distinct("row").alias("host_pages"))
-    known = paths.join(classes, ["host", "vector"]).join(hosts, "host")
+    hosts = paths.where("path = ''").select("host", F.col("pages").alias("host_pages"))
+    known = paths.where("path != ''").join(classes, ["host", "vector"]).join(hosts, "host")
     enough = F.col("support") >= F.greatest(F.lit(least_pages), least_share * F.col("host_pages"))
-    return known.where(enough & (F.col("least") == F.col("most"))).select("host", "path", F.lit(True).alias("fixed"))
+    return known.where(enough & (F.col("least") == F.col("most"))).groupBy("host").agg(F.collect_list("path").alias("fixed"))
 
 
 def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -178,20 +182,20 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", page: s
     White space inside a block is one space. Pages without an article, empty
     and null ones have an empty text; pages without an address share one host.
     """
+    shared_root(pages.sparkSession)
     source = pages.select(
-        F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(url).alias("url"),
-        host_of(F.col(url)).alias("host"), slots(F.col(page)).alias("slots"),
+        F.col(key).alias("key"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"), slots(F.col(page)).alias("slots")
     )
-    rows = source.select("row", "key", "url", "host", F.posexplode_outer("slots").alias("place", "slot"))
-    rows = rows.select("row", "key", "url", "host", "place", "slot.*")
-    open_slots = rows.where("not beside and not article").select("host", "row", "path", F.xxhash64("text").alias("digest"))
-    kept = rows.join(site_templates(open_slots), ["host", "path"], "left")
-    marked = F.coalesce(F.max(F.col("article") & ~F.col("beside")), F.lit(False))
-    shown = ~F.col("beside") & (F.col("article") | F.col("fixed").isNull()) & (F.col("text") != "")
-    parts = F.collect_list(F.when(shown, F.struct("place", "article", "text")))
-    whole = kept.groupBy("row").agg(F.first("key").alias("key"), F.first("url").alias("url"), marked.alias("marked"), parts.alias("parts"))
-    chosen = F.filter(F.array_sort("parts"), lambda p: p["article"] | ~F.col("marked"))
-    return whole.select(
+    source = source.withColumn("slots", F.filter("slots", lambda s: ~s["beside"]))
+    digests = F.transform("slots", lambda s: F.struct(F.concat(F.lit("/"), s["path"]).alias("path"), F.xxhash64(s["text"]).alias("digest")))
+    itself = F.array(F.struct(F.lit("").alias("path"), F.lit(0).cast("long").alias("digest")))
+    contents = source.select("host", F.xxhash64("slots").alias("row"), F.explode(F.concat(itself, digests)).alias("slot"))
+    templates = site_templates(contents.select("host", "row", "slot.*"))
+    fixed = F.coalesce("fixed", F.array().cast("array<string>"))
+    own = F.filter("slots", lambda s: ~F.array_contains(fixed, F.concat(F.lit("/"), s["path"])))
+    kept = source.join(templates, "host", "left").select("key", "url", own.alias("slots"))
+    chosen = F.filter("slots", lambda s: s["article"] | ~F.exists("slots", lambda other: other["article"]))
+    return kept.select(
         F.col("key").alias(key), F.col("url").alias(url),
-        F.array_join(F.transform(chosen, lambda p: p["text"]), "\n").alias("text"),
+        F.array_join(F.transform(chosen, lambda s: s["text"]), "\n").alias("text"),
     )
