@@ -19,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,32 +36,57 @@ BLOCKS = frozenset(
 SELF_CLOSING = frozenset("p li dt dd tr td th".split())
 VOID = frozenset("hr br img input meta link source wbr area base col embed track param".split())
 #: Elements whose content is no text.
-HIDDEN = frozenset("script style noscript template svg head title iframe object select textarea button canvas".split())
-#: Elements beside the article, and words in class names, ids and roles that say the same.
+HIDDEN = frozenset("script style noscript template svg title iframe object select textarea button canvas".split())
+#: Elements beside the article, and class names, ids and roles that say the same.
 BESIDE = frozenset("nav footer aside form dialog".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs "
     "sidebar footer cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing social "
     "related recommended comment comments reply replies disqus login signup search pagination widget masthead".split()
 )
+#: Words that such names are joined with, as in "related-posts".
+JOINED_NAMES = frozenset("area bar block bottom box button buttons icons item items link links list main post posts section site slot top".split())
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 TAG = re.compile(r"</?([a-zA-Z][a-zA-Z0-9-]*)")
 
 Slot = tuple[str, bool, bool, str]  # path, beside the article, inside a marked article, text
 
 
-def page_slots(page: str | None) -> Iterator[Slot]:
-    """The texts of a page in order, each with the path of block elements around it."""
-    open_elements: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, beside, article
+class Element(NamedTuple):
+    """An open element; ``wrapped`` if its article stands in an element that is named or used like one beside it."""
+
+    tag: str = ""
+    path: str = ""
+    beside: bool = False
+    by_name: bool = False
+    wrapped: bool = False
+    article: bool = False
+
+
+def page_slots(page: str | None) -> list[Slot]:
+    """The texts of a page in order, each with the path of block elements around it.
+
+    An article in a wrapper with a name like "notice" is the page's article if
+    there is no other and most of the text is in it.
+    """
+    found = list(element_texts(page))
+    shown = [(e, len(text)) for e, text in found if not e.beside]
+    inside = sum(size for e, size in shown if e.wrapped)
+    hidden = any(e.article and not e.wrapped for e, _ in shown) or 2 * inside < sum(size for _, size in shown)
+    return [(e.path, e.beside or (e.wrapped and hidden), e.article, text) for e, text in found]
+
+
+def element_texts(page: str | None) -> Iterator[tuple[Element, str]]:
+    """The texts of a page in order, each with the innermost block element around it."""
+    open_elements = [Element()]
     text: list[str] = []
     at, page = 0, page or ""
 
-    def finished() -> Iterator[Slot]:
+    def finished() -> Iterator[tuple[Element, str]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            _, path, beside, article = open_elements[-1]
-            yield path, beside, article, joined
+            yield open_elements[-1], joined
 
     while at < len(page):
         start = page.find("<", at)
@@ -89,7 +115,7 @@ def page_slots(page: str | None) -> Iterator[Slot]:
             text.append(" ")
         elif tag in BLOCKS:
             yield from finished()
-            tags = [e[0] for e in open_elements]
+            tags = [e.tag for e in open_elements]
             if closes:
                 if tag in tags:
                     del open_elements[len(tags) - 1 - tags[::-1].index(tag) :]
@@ -118,12 +144,23 @@ def after_element(page: str, tag: str, at: int) -> int:
     return (page.find(">", end.end()) + 1 or len(page)) if end else len(page)
 
 
-def element(tag: str, attributes: str, parent: tuple[str, str, bool, bool]) -> tuple[str, str, bool, bool]:
-    _, path, beside, article = parent
-    names = [w for m in ATTRIBUTE.finditer(attributes) for w in re.findall("[a-z]+", (m[2] or m[3] or m[4] or "").lower())]
-    own = f"{path}/{tag}" + "".join(f".{w}" for w in names[:2])
-    beside = beside or tag in BESIDE or (tag == "header" and not article) or not BESIDE_NAMES.isdisjoint(names)
-    return tag, own, beside, article or tag in ("article", "main") or names[:1] == ["main"]
+def names_beside(name: str) -> bool:
+    """Whether a whole class name, id or role is one of those beside an article, alone or joined."""
+    words = set(re.findall("[a-z]+", name))
+    return not BESIDE_NAMES.isdisjoint(words) and words <= BESIDE_NAMES | JOINED_NAMES
+
+
+def element(tag: str, attributes: str, parent: Element) -> Element:
+    names = [name for m in ATTRIBUTE.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split()]
+    words = [w for name in names for w in re.findall("[a-z]+", name)]
+    path = f"{parent.path}/{tag}" + "".join(f".{w}" for w in words[:2])
+    named = tag not in ("html", "body", "main", "article") and any(map(names_beside, names))
+    marks = tag in ("article", "main") or (words[:1] == ["main"] and not named)
+    if marks and parent.by_name and not parent.article:
+        return Element(tag, path, wrapped=True, article=True)
+    by_tag = tag in BESIDE - {"form"} or (tag == "header" and not parent.article)
+    by_name = not by_tag and (parent.by_name if parent.beside else named or tag == "form")
+    return Element(tag, path, parent.beside or by_tag or by_name, by_name, parent.wrapped, parent.article or marks)
 
 
 def slots(page: Column) -> Column:
@@ -137,7 +174,7 @@ def slots(page: Column) -> Column:
             row: list[dict] = []
             for path, beside, article, text in page_slots(one.as_py()):
                 text = "" if beside else text
-                if row and row[-1]["path"] == path:
+                if row and (row[-1]["path"], row[-1]["beside"]) == (path, beside):
                     row[-1]["text"] += f"\n{text}" if text else ""
                 else:
                     row.append({"path": path, "beside": beside, "article": article, "text": text})
