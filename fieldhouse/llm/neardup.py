@@ -5,7 +5,9 @@ Each shingle sends arrivals of a Poisson process whose rate is its weight to
 randomly chosen registers; a register keeps the shingle that arrived first. Two
 texts agree in a register with the probability Jaccard similarity of their
 weighted shingles. A shingle stops sending once its next arrival comes too late
-for every register, so long texts cost little more than reading them.
+for every register, so long texts cost little more than reading them. Texts that
+repeat shingles draw registers a second time with every weight 1, so that they
+also meet texts that hold the same shingles in other numbers.
 
 Registers are grouped into bands; texts that agree in a whole band are
 candidates. They are compared shingle by shingle with the most central text of
@@ -89,9 +91,24 @@ def first_arrivals(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     return winner.reshape(owners, registers)
 
 
-def band_keys(texts: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
-    """A 64-bit key for each band of each text's registers; texts without shingles get keys too."""
+def band_keys(texts: list[np.ndarray], bands: int, rows: int) -> list[np.ndarray]:
+    """The 64-bit keys of each text's bands; texts without shingles get keys too.
+
+    A text that repeats shingles also has the keys it would have without the repetitions.
+    """
     weighted = [np.unique(t, return_counts=True) for t in texts]
+    keys = list(weighted_keys(weighted, bands, rows)) if texts else []
+    repeating = [i for i, (_, times) in enumerate(weighted) if (times > 1).any()]
+    if repeating:
+        once = [(weighted[i][0], np.ones(len(weighted[i][0]))) for i in repeating]
+        for i, own in zip(repeating, weighted_keys(once, bands, rows)):
+            keys[i] = np.append(keys[i], own[own != keys[i]])
+    return keys
+
+
+def weighted_keys(weighted: list[tuple[np.ndarray, np.ndarray]], bands: int, rows: int) -> np.ndarray:
+    """A key for each text and band (texts x bands), from the texts' distinct shingles and their weights."""
+    texts = range(len(weighted))
     owner = np.repeat(np.arange(len(texts)), [len(e) for e, _ in weighted])
     elements = np.concatenate([e for e, _ in weighted])
     weights = np.concatenate([w for _, w in weighted]).astype(float)
@@ -128,9 +145,9 @@ def text_identity(text: Column) -> Column:
 def text_bands(text: Column, bands: int, rows: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def keys(texts: pa.Array) -> pa.Array:
-        found = [band_keys(some, bands, rows) for some in in_slices(t.as_py() for t in texts)]
-        flat = np.concatenate(found).ravel() if found else np.zeros(0, np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * bands), pa.array(flat))
+        found = [own for some in in_slices(t.as_py() for t in texts) for own in band_keys(some, bands, rows)]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
 
     return keys(text)
 
