@@ -5,7 +5,9 @@ long hexadecimal strings. Further long strings are judged by the Shannon
 entropy of a window that slides over them: the counts of the characters in the
 window are kept up to date by adding the one that enters and removing the one
 that leaves. How much entropy is suspicious depends on the class of characters
-the string is made of. Harmless forms, such as UUIDs, are on an allow-list.
+the string is made of; letters that keep changing case are hardly words. Harmless
+forms, such as UUIDs, are on an allow-list, and a word like "example" clears the
+part of a string that it stands in.
 
 Everything is built from Spark's own functions.
 """
@@ -25,13 +27,15 @@ HEX = "[0-9a-f]{24,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes, the narrowest first, with the entropy in bits from which a window is suspicious.
-CLASSES = (("^[0-9]+$", math.inf), ("^[A-Za-z_-]+$", math.inf), ("^[0-9A-Fa-f-]+$", 3.0), ("^.+$", 3.8))
+CLASSES = (("^[0-9]+$", math.inf), ("^(?=.*[A-Z][a-z][A-Z])[A-Za-z_-]+$", 3.6), ("^[A-Za-z_-]+$", 4.1), ("^[0-9A-Fa-f-]+$", 3.0), ("^.+$", 3.8))
 #: Candidates that are no secrets although they look random.
 ALLOWED = (
-    "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    "(?i)example|placeholder|abcdefghij|0123456789",
+    "^([A-Za-z_-]{1,19}=)?[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    "^wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY$",  # the sample key of a cloud provider's manual
     "^[=_/+-]*$",
 )
+#: Words and sequences that clear the part of a candidate, between the signs that join it, in which they stand.
+SAMPLES = "(?i)example|placeholder|abcdefghij|0123456789"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<start: int, end: int, value: string>>"
 
@@ -97,6 +101,12 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.slice(turns, 1, F.length(value)), start, slide, lambda done: done["best"])
 
 
+def without_samples(value: Column) -> Column:
+    """A candidate without the parts that are told to be samples."""
+    parts = F.filter(F.split(value, "(?<=[=/_-])"), lambda part: ~part.rlike(SAMPLES))
+    return F.when(value.rlike(SAMPLES) & ~value.rlike(ALLOWED[1]), F.array_join(parts, "")).otherwise(value)
+
+
 def suspicious(value: Column) -> Column:
     """Whether a candidate is too random for its class of characters and on no allow-list."""
     least = F.coalesce(*[F.when(value.rlike(form), F.lit(bits)) for form, bits in CLASSES])
@@ -128,7 +138,10 @@ def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
     known = F.concat(
         of_kind(assigned, "assign", 0), of_kind(located(whole, ACCESS), "access", 1), of_kind(located(whole, HEX), "hex", 2)
     )
-    random = F.filter(located(whole, CANDIDATE), lambda s: suspicious(s["value"]))
+    judged = F.transform(
+        located(whole, CANDIDATE), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), without_samples(s["value"]).alias("value"))
+    )
+    random = F.filter(judged, lambda s: suspicious(s["value"]))
     found = docs.withColumn("_known", known).withColumn("_random", of_kind(random, "entropy", 3))
     outside = F.filter(
         "_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
