@@ -112,11 +112,11 @@ class LanguageModel:
             yield results.get(own, (UNDETERMINED, 0.0, []))
 
 
-def mixtures(scores: np.ndarray, counts: np.ndarray, prior: np.ndarray, most: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def mixtures(scores: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Language shares of each text and the chosen set, from its words' log likelihoods.
 
     ``scores`` has a row per word, those of a text together; ``counts`` are the
-    texts' numbers of words. Sets of one to ``most`` languages compete.
+    texts' numbers of words. Sets of every size compete.
     """
     starts = np.cumsum(counts) - counts
     best = scores.max(1)
@@ -135,11 +135,14 @@ def mixtures(scores: np.ndarray, counts: np.ndarray, prior: np.ndarray, most: in
     full, _ = fit(np.tile(prior, (len(counts), 1)), 6)
     order = np.argsort(-full, 1, kind="stable")
     chosen = value = None
-    for size in range(1, min(most, scores.shape[1]) + 1):
+    for size in range(1, scores.shape[1] + 1):
+        penalty = (size - 1) * (np.log(counts + 1.0) + 2.0)
+        if chosen is not None and (value >= -penalty).all():
+            break  # log likelihoods are below 0, so no larger set can win
         own = np.zeros(full.shape, bool)
         np.put_along_axis(own, order[:, :size], True, 1)
         _, fitted = fit(full * own / (full * own).sum(1, keepdims=True), 0 if size == 1 else 3)
-        fitted = fitted - (size - 1) * (np.log(counts + 1.0) + 2.0)
+        fitted = fitted - penalty
         if chosen is None:
             chosen, value = own, fitted
         else:
