@@ -233,15 +233,16 @@ def near_duplicates(
         text_bands(F.col("text"), bands, rows).alias("bands"),
     ).checkpoint()
     worded = named.where("node is not null")
-    distinct = worded.groupBy("node").agg(F.min_by("row", "row").alias("row"), F.first("bands").alias("bands"))
+    distinct = worded.groupBy("node").agg(F.first("bands").alias("bands"))
     members = distinct.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     grouped = with_centres(members.join(sizes, "band").checkpoint()).checkpoint()
 
     involved = grouped.select("node").distinct()
-    first = worded.join(involved, "node").groupBy("node").agg(F.min("row").alias("row"))
-    texts = source.select(F.monotonically_increasing_id().alias("row"), "text")
-    sets = texts.join(first, "row").select("node", text_shingles(F.col("text")).alias("shingles")).checkpoint()
+    # rows may come in another order when they are read again, so texts are known by their words
+    texts = source.select(text_identity(F.col("text")).alias("node"), "text").where("node is not null")
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    sets = texts.join(involved, "node").select("node", text_shingles(F.col("text")).alias("shingles")).checkpoint()
 
     pairs = grouped.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     found = links(pairs, sets, similarity).checkpoint()
