@@ -2,9 +2,10 @@
 
 Vectors are dealt to lists of about equal size, each with a centroid. A vector
 near the boundary of several lists is put into all of them. The centroids are
-held in memory as a graph in which every centroid knows its nearest ones; a
-search walks it from the best of a few entry points. A query reads only the
-lists whose centroids are hardly farther than the nearest one.
+held in memory as a graph in which every centroid knows its nearest ones; to
+store a vector, a search walks it from the best of a few entry points. A query is
+compared with all centroids and reads every list whose centroid is hardly farther
+than the nearest one, however many these are.
 
 Inner products become distances by one more dimension that gives all indexed
 vectors the same length. Lists are split into parts of bounded size and
@@ -27,7 +28,7 @@ LIST_ROWS = 512  # vectors for each list, before boundary vectors are repeated
 MOST_LISTS = 16_384  # bounds the centroids held in memory
 SAMPLE_PER_LIST = 32  # vectors from which the centroids are found
 COPIES, COPY_RATIO = 4, 1.25  # lists of a boundary vector; its distances against the nearest
-PROBES, PROBE_RATIO = 128, 1.16  # the same for a query
+PROBE_RATIO = 1.25  # distances of the lists that a query reads, against the nearest
 PART_ROWS = 8192
 
 
@@ -98,6 +99,12 @@ class CentroidGraph:
             )
         return ids, np.sqrt(np.maximum(gaps + size, 0))
 
+    def within(self, vectors: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """For each vector all centroids up to ``ratio`` times as far as its nearest one."""
+        squares, size = (self.centroids**2).sum(1), (vectors**2).sum(1)[:, None]
+        gaps = np.sqrt(np.maximum(squares - 2 * vectors @ self.centroids.T + size, 0))
+        return [np.flatnonzero(near) for near in gaps <= ratio * gaps.min(1, keepdims=True) + 1e-6]
+
 
 def usable(vector: str) -> Column:
     """Vectors without null or non-finite components and not all zero."""
@@ -109,7 +116,7 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def with_lists(vectors: DataFrame, graph: CentroidGraph, longest: float, most: int, ratio: float, query: bool) -> DataFrame:
+def with_lists(vectors: DataFrame, graph: CentroidGraph, longest: float, query: bool) -> DataFrame:
     """``vectors`` with the lists (``lists``) that a vector belongs to or that a query reads."""
 
     @F.arrow_udf("array<int>")
@@ -123,9 +130,13 @@ def with_lists(vectors: DataFrame, graph: CentroidGraph, longest: float, most: i
                 own, extra = own * (longest / length)[:, None], np.zeros(len(own))
             else:
                 extra = np.sqrt(np.maximum(longest**2 - length**2, 0))
-            ids, gaps = graph.search(np.hstack([own, extra[:, None]]).astype(np.float32), max(most, 16))
-            near = gaps[:, :most] <= ratio * gaps[:, :1] + 1e-6
-            found += [i[:most][n] for i, n in zip(ids, near)]
+            placed = np.hstack([own, extra[:, None]]).astype(np.float32)
+            if query:
+                found += graph.within(placed, PROBE_RATIO)
+                continue
+            ids, gaps = graph.search(placed, 16)
+            near = gaps[:, :COPIES] <= COPY_RATIO * gaps[:, :1] + 1e-6
+            found += [i[:COPIES][n] for i, n in zip(ids, near)]
         return pa.array(found, pa.list_(pa.int32()))
 
     return vectors.withColumn("lists", lists(F.col("vector")))
@@ -172,8 +183,8 @@ def nearest(
     extra = np.sqrt(np.maximum(longest**2 - (sample**2).sum(1), 0))
     graph = CentroidGraph.build(balanced_centroids(np.hstack([sample, extra[:, None]]), lists))
 
-    stored = with_lists(indexed, graph, longest, COPIES, COPY_RATIO, False).checkpoint()
-    asking = with_lists(asked, graph, longest, PROBES, PROBE_RATIO, True).checkpoint()
+    stored = with_lists(indexed, graph, longest, False).checkpoint()
+    asking = with_lists(asked, graph, longest, True).checkpoint()
     stored_parts, asking_parts = parts_of(stored, part_rows), parts_of(asking, part_rows)
     postings = dealt(stored, stored_parts, asking_parts).select(
         "key", "vector", "list", F.col("other").alias("part"), F.col("part").alias("other")
