@@ -36,3 +36,8 @@ def is_present(c: Column) -> Column:
 def or_nan(c: Column) -> Column:
     """The value for display, with a missing one printed as ``nan``."""
     return F.coalesce(na_to_null(c), F.lit("nan"))
+
+
+def visible_text(c: Column) -> Column:
+    """A usable tag value without white space around it; null when the tag is missing."""
+    return F.when(is_present(c), F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))

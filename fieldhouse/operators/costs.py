@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.conditions import first_match
 from fieldhouse.functions.rounding import ratio, round_ratio
-from fieldhouse.functions.text import is_present, or_nan
+from fieldhouse.functions.text import is_present, na_to_null, or_nan, visible_text
 from fieldhouse.specs import COST_TAGS, SAVINGS_LEVERS, SavingsLever
 
 MONEY = "decimal(28,6)"
@@ -456,3 +456,85 @@ def tag_value_variants(b: DataFrame, tags=COST_TAGS) -> DataFrame:
         .filter(F.col("n_variants") > 1)
         .select("tag", "normalized", "variant", "n_lines", "amount", "n_variants")
     )
+
+
+# --- charge-back ------------------------------------------------------------
+
+def chargeback(b: DataFrame, center: str = "CostCenter", owner: str = "Owner") -> DataFrame:
+    """Spend per month, cost center and owner, and its share of the month.
+
+    Lines missing either tag can't be charged to anyone; a month's such lines
+    share one row with both tags null, so the rows add up to the month's spend.
+    Tag values lose surrounding white space only. ``pct_of_month`` is null when
+    the month's total is 0.
+    """
+    chargeable = is_present(F.col(center)) & is_present(F.col(owner))
+    rows = b.groupBy(
+        "month", *[F.when(chargeable, visible_text(F.col(t))).alias(t) for t in (center, owner)]
+    ).agg(F.count(F.lit(1)).cast("long").alias("lines"), money_sum(F.col("amount")).alias("spend"))
+    total = F.sum("spend").over(Window.partitionBy("month"))
+    return rows.withColumn("pct_of_month", ratio(F.col("spend") * 100, total))
+
+
+def complete_tags(b: DataFrame, tags=("Owner", "CostCenter"), resource: str = "resource_id") -> DataFrame:
+    """Every line with its missing ``tags`` taken from other lines of the same resource.
+
+    A missing tag takes the value in force on the line's date: that of the latest
+    date up to it on which a line of the resource carries the tag, else of the
+    earliest later one. Of a date's lines the last exported decides, then the
+    value first in order. Present values lose surrounding white space only.
+    ``<tag>_filled`` tells where a value was taken over.
+
+    Values are first reduced to one for each resource and date. Only lines that
+    lack a tag and name a resource are joined with them; all others stay where
+    they are, so neither a busy resource nor the lines without one meet in a task.
+    """
+    own = [visible_text(F.col(t)) for t in tags]
+    named = na_to_null(F.col(resource)).isNotNull()
+    lacking = named & F.exists(F.array(*own), lambda value: value.isNull())
+    # The latest export comes first, so a plain min finds the value and tasks start it on their own lines.
+    export = F.coalesce(-F.unix_micros("exported_at"), F.lit(2**63 - 1)).alias("export")
+    best = [
+        F.min(F.when(value.isNotNull(), F.struct(export, value.alias("value")))).alias(t)
+        for t, value in zip(tags, own)
+    ]
+    known = b.where(named).groupBy(resource, "date").agg(*best)
+    dates = Window.partitionBy(resource).orderBy("date")
+    until = dates.rowsBetween(Window.unboundedPreceding, 0)
+    after = dates.rowsBetween(1, Window.unboundedFollowing)
+    in_force = known.select(F.col(resource), "date", *[
+        F.coalesce(F.last(f"{t}.value", True).over(until), F.first(f"{t}.value", True).over(after)).alias(f"_{t}") for t in tags
+    ])
+
+    def lines(rows: DataFrame, taken: list[Column]) -> DataFrame:
+        kept = [c for c in b.columns if c not in tags]
+        return rows.select(
+            *kept,
+            *[F.coalesce(value, other).alias(t) for t, value, other in zip(tags, own, taken)],
+            *[(value.isNull() & other.isNotNull()).alias(f"{t}_filled") for t, value, other in zip(tags, own, taken)],
+        )
+
+    joined = b.where(lacking).join(in_force, [resource, "date"], "left")
+    return lines(b.where(~lacking), [F.lit(None).cast("string")] * len(tags)).unionByName(
+        lines(joined, [F.col(f"_{t}") for t in tags])
+    )
+
+
+# --- surges -----------------------------------------------------------------
+
+def spend_surges(b: DataFrame, days: int = 28, factor: int = 2) -> DataFrame:
+    """Days on which a service cost over ``factor`` times its mean of the ``days`` before.
+
+    Days without lines count as 0 in the mean but need no row: the window spans
+    calendar days and the sum is divided by their number. Dates with a shorter
+    ledger before them are left out; a service that is new to an older ledger has
+    a mean of 0 and is reported. Compared exactly, in decimals.
+    """
+    daily = b.groupBy("service", "date").agg(money_sum(F.col("amount")).alias("spend"))
+    first = b.agg(F.min("date").alias("first")).select(F.date_add("first", days)).scalar()
+    earlier = Window.partitionBy("service").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    before = F.coalesce(F.sum("spend").over(earlier), F.lit(0)).cast("decimal(34,6)")
+    surges = daily.where(F.col("service").isNotNull()).withColumn("_before", before).where(
+        (F.col("spend") > 0) & (F.col("spend") * days > F.col("_before") * factor) & (F.col("date") >= first)
+    )
+    return surges.select("date", "service", "spend", (F.col("_before").cast("double") / days).alias("baseline"))

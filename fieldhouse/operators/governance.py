@@ -69,13 +69,14 @@ def budget_alerts_by_app(
 
 
 def lifecycle_tiers(
-    objects: DataFrame, as_of: dt.date | str = dt.date(2025, 12, 31), tiers=LIFECYCLE_TIERS
+    objects: DataFrame, as_of: dt.date | str = dt.date(2025, 12, 31), tiers=LIFECYCLE_TIERS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each listing row with its age in days at ``as_of`` and its tier.
 
     The first tier whose age limit the object is under wins; the last tier
     has no limit. A null creation date gives a null age and tier. The stored
-    storage class is ignored.
+    storage class is ignored. ``keep`` names further columns to pass on.
     """
     age = F.datediff(F.lit(as_of).cast("date"), F.col("created"))
     tier = first_match([
@@ -84,7 +85,7 @@ def lifecycle_tiers(
     ])
     return objects.withColumn("age_days", age.cast("int")).select(
         "object_key", "bucket", "created", "size_bytes", "age_days",
-        F.when(F.col("age_days").isNotNull(), tier).alias("tier"),
+        F.when(F.col("age_days").isNotNull(), tier).alias("tier"), *keep,
     )
 
 
@@ -105,3 +106,35 @@ def tier_savings(tiered: DataFrame, tiers=LIFECYCLE_TIERS) -> DataFrame:
         "tier", "objects", "bytes", share.alias("share_pct"),
         discount.cast("int").alias("discount_pct"),
     ).withColumn("reduction_pct", F.col("share_pct") * F.col("discount_pct") / 100.0)
+
+
+def lifecycle_audit(
+    objects: DataFrame, as_of: dt.date | str = dt.date(2025, 12, 31), tiers=LIFECYCLE_TIERS
+) -> DataFrame:
+    """Stored objects per bucket, storage class and the class due at their age.
+
+    ``action`` is what the lifecycle rule still has to do: ``delete`` for expired
+    objects, ``transition`` for those in a class before the one due, else
+    ``none``; null when the age or the stored class is unknown. An object listed
+    several times counts once.
+    """
+    once = objects.select("bucket", "object_key", "created", "size_bytes", "storage_class").dropDuplicates(
+        ["bucket", "object_key"]
+    )
+    tiered = lifecycle_tiers(once, as_of, tiers, keep=("storage_class",))
+    place = {t.name: i for i, t in enumerate(tiers)}
+    *stored, expired = tiers
+
+    def rank(column: str) -> Column:
+        return first_match([(F.col(column) == t.name, place[t.name]) for t in stored])
+
+    grouped = tiered.groupBy("bucket", "storage_class", F.col("tier").alias("due")).agg(
+        F.count(F.lit(1)).cast("long").alias("objects"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("bytes"),
+    )
+    action = (
+        F.when(F.col("due") == expired.name, "delete")
+        .when(rank("due") > rank("storage_class"), "transition")
+        .when(rank("due") <= rank("storage_class"), "none")
+    )
+    return grouped.withColumn("action", action)

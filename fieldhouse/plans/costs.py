@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldhouse.operators import costs as c
-from fieldhouse.plans.sqltext import LEDGER_CTE, WHITE_SPACE, half_even, present, unscaled
-from fieldhouse.plans.tables import ledger, table_path
-from fieldhouse.specs import IDLE, LIFECYCLE, SPOT
+from fieldhouse.operators import deliveries as d
+from fieldhouse.plans.sqltext import LEDGER_CTE, WHITE_SPACE, half_even, na_null, present, unscaled
+from fieldhouse.plans.tables import charge_deliveries, ledger, table_path
+from fieldhouse.specs import BILLING_SCHEMA, IDLE, LIFECYCLE, SPOT
 
 
 def billing_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +123,35 @@ def billing_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return c.delivery_lag(ledger(spark, folder))
 
 
+def chargeback_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per month, cost center and owner, beside what nobody can be charged for."""
+    return c.chargeback(ledger(spark, folder))
+
+
+def billing_tags_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with missing owners and cost centers taken from lines of the same resource."""
+    lines = spark.read.schema(BILLING_SCHEMA).parquet(table_path(folder, "billing_lines"))
+    return c.complete_tags(lines).select(
+        "date", "service", "usage_type", "amount", "resource_id", "exported_at", "Owner", "CostCenter",
+        F.col("Owner_filled").alias("owner_filled"), F.col("CostCenter_filled").alias("cost_center_filled"),
+    )
+
+
+def spend_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a service cost more than twice its mean of the four weeks before."""
+    return c.spend_surges(ledger(spark, folder), days=28, factor=2)
+
+
+def billing_spend_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges and spend per month and service, each charge once in its latest version."""
+    return d.deduplicated_spend(charge_deliveries(spark, folder))
+
+
+def billing_month_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each posting month changed the bill of each usage month."""
+    return d.month_adjustments(charge_deliveries(spark, folder))
+
+
 # --- reference SQL (DuckDB dialect, tables registered under their names) -----
 
 BILLING_SCAN_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
@@ -390,3 +421,105 @@ g AS (
 w AS (SELECT *, CAST(count(*) OVER (PARTITION BY tag, normalized) AS INTEGER) AS n_variants FROM g)
 SELECT tag, normalized, variant, n_lines, amount, n_variants FROM w WHERE n_variants > 1
 """
+
+
+def _trimmed(col: str) -> str:
+    return f"regexp_replace({col}, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
+
+
+CHARGEBACK_STATEMENT_SQL = f"""
+WITH {LEDGER_CTE},
+t AS (
+    SELECT month, amount, {present('CostCenter')} AND {present('Owner')} AS known,
+           CASE WHEN known THEN {_trimmed('CostCenter')} END AS CostCenter,
+           CASE WHEN known THEN {_trimmed('Owner')} END AS Owner
+    FROM ledger
+),
+g AS (
+    SELECT month, CostCenter, Owner, CAST(count(*) AS BIGINT) AS lines,
+           CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS spend
+    FROM t GROUP BY month, CostCenter, Owner
+),
+m AS (SELECT month, coalesce(sum(amount), 0) AS total FROM billing_lines, LATERAL (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month) GROUP BY month)
+SELECT g.*, CASE WHEN total <> 0 THEN CAST(spend * 100 AS DOUBLE) / CAST(total AS DOUBLE) END AS pct_of_month
+FROM g JOIN m USING (month)
+"""
+
+
+def _tag_sql(tag: str) -> str:
+    """The value in force for a line, by comparing all lines of its resource."""
+    value = f"CASE WHEN {present('o.' + tag)} THEN {_trimmed('o.' + tag)} END"
+    return f"""
+    SELECT l.id, arg_min({value}, struct_pack(
+        later := o.date > l.date,
+        days := abs(date_diff('day', o.date, l.date)),
+        export := -epoch_us(o.exported_at),
+        value := {value})) AS value
+    FROM lines l JOIN lines o ON l.resource_id = o.resource_id AND {present('o.' + tag)}
+    WHERE NOT {present('l.' + tag)} AND {na_null('l.resource_id')} IS NOT NULL GROUP BY l.id"""
+
+
+BILLING_TAGS_COMPLETED_SQL = f"""
+WITH lines AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM billing_lines),
+o AS ({_tag_sql('Owner')}),
+c AS ({_tag_sql('CostCenter')})
+SELECT date, service, usage_type, amount, resource_id, exported_at,
+       CASE WHEN {present('Owner')} THEN {_trimmed('Owner')} ELSE o.value END AS Owner,
+       CASE WHEN {present('CostCenter')} THEN {_trimmed('CostCenter')} ELSE c.value END AS CostCenter,
+       o.value IS NOT NULL AS owner_filled, c.value IS NOT NULL AS cost_center_filled
+FROM lines LEFT JOIN o USING (id) LEFT JOIN c USING (id)
+"""
+
+SPEND_SURGES_SQL = f"""
+WITH {LEDGER_CTE},
+days AS (
+    SELECT s.service, CAST(r.d AS DATE) AS date
+    FROM (SELECT DISTINCT service FROM ledger WHERE service IS NOT NULL) s,
+         (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS d FROM ledger) r
+),
+spent AS (SELECT service, date, sum(amount) AS amount FROM ledger GROUP BY service, date),
+every AS (
+    SELECT service, date, CAST(coalesce(amount, 0) AS DECIMAL(28,6)) AS spend
+    FROM days LEFT JOIN spent USING (service, date)
+),
+w AS (
+    SELECT *, sum(spend) OVER before AS total, count(*) OVER before AS n
+    FROM every WINDOW before AS (PARTITION BY service ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT date, service, spend, CAST(total AS DOUBLE) / 28 AS baseline
+FROM w WHERE n = 28 AND spend > 0 AND spend * 28 > 2 * total
+"""
+
+_CHARGES = f"""
+SELECT DISTINCT ON (line_id) line_id, date, amount, {na_null('service')} AS service
+FROM billing_deliveries ORDER BY line_id, exported_at DESC"""
+
+BILLING_SPEND_DEDUPLICATED_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, service, CAST(count(*) AS BIGINT) AS charges,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,6)) AS spend
+FROM ({_CHARGES}) GROUP BY 1, 2
+"""
+
+# The bill of every month as it stood at the end of every posting month.
+BILLING_MONTH_ADJUSTMENTS_SQL = """
+WITH d AS (
+    SELECT DISTINCT line_id, exported_at, amount, CAST(date_trunc('month', date) AS DATE) AS month,
+           CAST(date_trunc('month', exported_at) AS DATE) AS posted_month
+    FROM billing_deliveries
+),
+ends AS (SELECT DISTINCT posted_month FROM d),
+latest AS (
+    SELECT e.posted_month, d.line_id, arg_max(struct_pack(month := d.month, amount := d.amount), d.exported_at) AS v
+    FROM ends e JOIN d ON d.posted_month <= e.posted_month GROUP BY ALL
+),
+known AS (SELECT posted_month, v.month AS month, sum(v.amount) AS spend FROM latest GROUP BY ALL),
+every AS (
+    SELECT m.month, e.posted_month, coalesce(k.spend, 0) AS spend
+    FROM (SELECT DISTINCT month FROM d) m CROSS JOIN ends e
+    LEFT JOIN known k ON k.month = m.month AND k.posted_month = e.posted_month
+),
+moved AS (SELECT *, spend - coalesce(lag(spend) OVER (PARTITION BY month ORDER BY posted_month), 0) AS change FROM every)
+SELECT month, posted_month, CAST(change AS DECIMAL(28,6)) AS change, CAST(spend AS DECIMAL(28,6)) AS spend_after
+FROM moved WHERE change <> 0
+"""

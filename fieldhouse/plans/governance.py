@@ -39,6 +39,11 @@ def storage_tier_savings(spark: SparkSession, folder: str) -> DataFrame:
     return g.tier_savings(g.lifecycle_tiers(objects(spark, folder), AS_OF))
 
 
+def storage_lifecycle_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects and bytes whose storage class lags behind their age."""
+    return g.lifecycle_audit(objects(spark, folder), AS_OF)
+
+
 # --- reference SQL (DuckDB dialect, tables registered under their names) -----
 
 BUDGET_ALERT_SQL = f"""
@@ -106,3 +111,26 @@ SELECT tier, objects, bytes, share_pct, CAST(discount_pct AS INTEGER) AS discoun
        share_pct * discount_pct / 100.0 AS reduction_pct
 FROM s
 """
+
+STORAGE_LIFECYCLE_AUDIT_SQL = f"""
+WITH o AS (SELECT DISTINCT bucket, object_key, created, size_bytes, storage_class FROM storage_objects),
+d AS (
+    SELECT *, date_diff('day', created, DATE '{AS_OF}') AS age,
+           CASE WHEN created IS NULL THEN NULL WHEN age < 7 THEN 'STANDARD' WHEN age < 30 THEN 'STANDARD_IA'
+                WHEN age < 90 THEN 'DEEP_ARCHIVE' ELSE 'EXPIRED' END AS due
+    FROM o
+),
+s AS (
+    SELECT bucket, storage_class, due, CAST(count(*) AS BIGINT) AS objects,
+           CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes
+    FROM d GROUP BY ALL
+)
+SELECT *, CASE
+    WHEN due = 'EXPIRED' THEN 'delete'
+    WHEN due IS NULL OR storage_class IS NULL
+         OR storage_class NOT IN ('STANDARD', 'STANDARD_IA', 'DEEP_ARCHIVE') THEN NULL
+    WHEN list_position(['STANDARD', 'STANDARD_IA', 'DEEP_ARCHIVE'], due)
+         > list_position(['STANDARD', 'STANDARD_IA', 'DEEP_ARCHIVE'], storage_class) THEN 'transition'
+    ELSE 'none' END AS action
+FROM s
+"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldhouse.sources.billing import read_billing, read_objects
+from fieldhouse.sources.billing import read_billing, read_objects, scan_ledger
 from fieldhouse.sources.landing import read_landing
-from fieldhouse.specs import SPECS_BY_NAME
+from fieldhouse.specs import BATTING_DELIVERIES_SCHEMA, BILLING_DELIVERIES_SCHEMA, SPECS_BY_NAME
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,3 +26,14 @@ def ledger(spark: SparkSession, folder: str, app: str | None = None) -> DataFram
 def objects(spark: SparkSession, folder: str) -> DataFrame:
     """The landing bucket's object listing."""
     return read_objects(spark, table_path(folder, "storage_objects"))
+
+
+def charge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of identified charges, missing-value tokens nulled."""
+    path = table_path(folder, "billing_deliveries")
+    return scan_ledger(spark.read.schema(BILLING_DELIVERIES_SCHEMA).parquet(path))
+
+
+def batting_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered batting lines, as text."""
+    return spark.read.schema(BATTING_DELIVERIES_SCHEMA).parquet(table_path(folder, "batting_deliveries"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,3 +66,30 @@ def read_landing(
         found = F.array_compact(F.array(*failed))
         cols.append(F.when(F.size(found) > 0, found).alias(UNPARSED))
     return df.select(*cols)
+
+
+def csv_stream(spark: SparkSession, source: str, schema: T.StructType, options: dict | None = None) -> DataFrame:
+    """CSV files with header lines arriving in ``source``, as a stream with ``schema``.
+
+    Files hold the columns in the order of ``schema``, each file under its declared
+    or its stored names (``2B`` for ``doubles``); trailing columns may be missing.
+    A header line in another order stops the stream with the file's name, rather
+    than filling the wrong columns. Values that do not parse are null. An empty
+    field is null and a quoted empty one is empty text.
+
+    Spark hands parts of a file to different tasks, so header lines are recognised
+    wherever they turn up instead of being looked up once per file.
+    """
+    names = schema.fieldNames()
+    stored = {new: old for old, new in STORED_NAMES.items()}
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    lines = spark.readStream.schema(text).options(
+        header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="\0", **(options or {})
+    ).csv(source)
+    heads = [F.coalesce(F.col(n).isin(n, stored.get(n, n)), F.lit(i > 0)) for i, n in enumerate(names)]
+    in_order = reduce(lambda a, b: a & b, heads)
+    known = F.array(*map(F.lit, {*names, *STORED_NAMES}))
+    header = F.forall(F.array(*names), lambda value: value.isNull() | F.array_contains(known, value)) & F.col(names[0]).isNotNull()
+    misplaced = F.raise_error(F.concat(F.lit("columns in another order than declared: "), F.col("_metadata.file_path")))
+    data = F.when(~header, True).when(in_order, False).otherwise(misplaced.cast("boolean"))
+    return lines.where(data).select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

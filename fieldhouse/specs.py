@@ -105,6 +105,15 @@ BILLING_SCHEMA = _struct(
     "App string, Env string, Owner string, CostCenter string, "
     "resource_id string, exported_at timestamp"
 )
+BILLING_DELIVERIES_SCHEMA = _struct(
+    "line_id bigint, date date, service string, usage_type string, "
+    "amount decimal(18,6), App string, Env string, exported_at timestamp"
+)
+# Delivered batting lines: a load number and a line number, then text as landed.
+BATTING_DELIVERIES_SCHEMA = _struct(
+    "load_id bigint, line_no bigint, "
+    + ", ".join(f"{c} string" for c in BATTING_SCHEMA.fieldNames())
+)
 STORAGE_OBJECTS_SCHEMA = _struct(
     "object_key string, bucket string, created date, size_bytes bigint, "
     "storage_class string"
@@ -188,7 +197,7 @@ DEFAULT_BUDGET = Budget()
 __all__ = [
     "BATTING", "SALARIES", "PEOPLE", "SCHOOLS", "COLLEGEPLAYING",
     "LANDING_TABLES", "SPECS_BY_NAME", "RANGE_RULES", "RangeRule", "TableSpec",
-    "BILLING_SCHEMA", "STORAGE_OBJECTS_SCHEMA", "COST_TAGS", "SavingsLever",
+    "BILLING_SCHEMA", "BILLING_DELIVERIES_SCHEMA", "BATTING_DELIVERIES_SCHEMA", "STORAGE_OBJECTS_SCHEMA", "COST_TAGS", "SavingsLever",
     "SPOT", "LIFECYCLE", "IDLE", "SAVINGS_LEVERS", "StorageTier",
     "LIFECYCLE_TIERS", "Budget", "DEFAULT_BUDGET",
 ]

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.quality import DUPLICATE, present_columns, first_failed_step, rule_steps
+from fieldhouse.sources.landing import csv_stream
 from fieldhouse.specs import BATTING, TableSpec
 from fieldhouse.streaming.snapshots import latest_snapshot, write_snapshot
 
@@ -45,12 +46,10 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Files arriving in ``source`` as a stream, read with the table's schema."""
-    reader = spark.readStream.schema(spec.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    pace = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
-    return reader.format(fmt).load(source)
+        return csv_stream(spark, source, spec.schema, pace)
+    return spark.readStream.schema(spec.schema).options(**pace).format(fmt).load(source)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

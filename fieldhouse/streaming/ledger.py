@@ -26,6 +26,7 @@ from fieldhouse.functions.text import is_present
 from fieldhouse.operators.costs import money_sum, share_of_total
 from fieldhouse.operators.governance import threshold_value
 from fieldhouse.sources.billing import scan_ledger
+from fieldhouse.sources.landing import csv_stream
 from fieldhouse.specs import BILLING_SCHEMA, COST_TAGS, DEFAULT_BUDGET, Budget
 from fieldhouse.streaming.snapshots import latest_snapshot, write_snapshot
 
@@ -48,12 +49,10 @@ def ledger_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Arriving ledger files as a stream, read as the cost analysis reads them."""
-    reader = spark.readStream.schema(BILLING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    pace = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
-    return scan_ledger(reader.format(fmt).load(source))
+        return scan_ledger(csv_stream(spark, source, BILLING_SCHEMA, pace))
+    return scan_ledger(spark.readStream.schema(BILLING_SCHEMA).options(**pace).format(fmt).load(source))
 
 
 def _run(agg: DataFrame, paths: StreamPaths, on_batch, available_now: bool, trigger_seconds: int):

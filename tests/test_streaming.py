@@ -13,7 +13,7 @@ from fieldhouse.sources.billing import scan_ledger
 from fieldhouse.specs import BATTING, Budget
 from fieldhouse.streaming import ingest, ledger
 from fieldhouse.streaming.snapshots import latest_snapshot, write_snapshot
-from tests.builders import bat, batting, ledger_lines
+from tests.builders import BATTING_COLUMNS, bat, batting, ledger_lines
 from tests.test_quality import EDGE_ROWS
 
 
@@ -127,3 +127,45 @@ def test_failed_snapshot_leaves_the_previous_result(spark):
     write_snapshot(spark.range(5, 7), path, 5)
     assert sorted(r.id for r in latest_snapshot(spark, path).collect()) == [5, 6]
     assert len(os.listdir(path)) == 2
+
+
+def written(rows, tmp_path, name, header, sep=","):
+    """A CSV landing file with the given header line."""
+    folder = tmp_path / name
+    folder.mkdir()
+    (folder / "part.csv").write_text("\n".join([sep.join(header), *[sep.join(r) for r in rows]]) + "\n")
+    return str(folder)
+
+
+def arrived(stream, tmp_path, name):
+    out = f"{tmp_path}/{name}"
+    writer = stream.writeStream.option("checkpointLocation", f"{out}-at").option("path", out)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return sorted(map(tuple, stream.sparkSession.read.parquet(out).collect()))
+
+
+def test_csv_stream_takes_stored_and_declared_names(spark, tmp_path):
+    names = BATTING_COLUMNS
+    rows = [["ann", "2001", "1", "T", "L", *["3"] * 17], ["bob", "2002", "1", "T", "L", "x", *["4"] * 16]]
+    stored = [{"doubles": "2B", "triples": "3B"}.get(n, n) for n in names]
+    found = [
+        arrived(ingest.landing_stream(spark, written(rows, tmp_path, kind, header), fmt="csv"), tmp_path, f"{kind}-out")
+        for kind, header in (("declared", names), ("stored", stored))
+    ]
+    assert found[0] == found[1] == [
+        ("ann", 2001, 1, "T", "L", *[3] * 17), ("bob", 2002, 1, "T", "L", None, *[4] * 16),
+    ]
+
+
+def test_csv_stream_stops_at_columns_in_another_order(spark, tmp_path):
+    names = [*BATTING_COLUMNS[:-2], BATTING_COLUMNS[-1], BATTING_COLUMNS[-2]]
+    folder = written([["ann", "2001", "1", "T", "L", *["3"] * 17]], tmp_path, "mixed", names)
+    with pytest.raises(Exception, match="another order"):
+        arrived(ingest.landing_stream(spark, folder, fmt="csv"), tmp_path, "mixed-out")
+
+
+def test_csv_ledger_stream_may_lack_trailing_columns(spark, tmp_path):
+    header = ["date", "service", "usage_type", "amount", "App", "Env", "Owner", "CostCenter"]
+    folder = written([["2025-01-31", "S3", "NA", "1.5", "a", "", "o", "007"]], tmp_path, "ledger", header)
+    (row,) = arrived(ledger.ledger_stream(spark, folder, fmt="csv"), tmp_path, "ledger-out")
+    assert row[1:3] == ("S3", None) and str(row[3]) == "1.500000" and row[7] == "007" and row[9] is None
