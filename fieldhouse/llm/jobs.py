@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.llm.copies import copy_classes
 from fieldhouse.llm.credentials import with_secrets
+from fieldhouse.llm.fingerprints import similar_texts
 from fieldhouse.llm.languages import find_languages, learn_languages
 from fieldhouse.llm.neardup import near_duplicates
 from fieldhouse.llm.neighbours import nearest
@@ -126,3 +127,8 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read(spark, folder, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash and the group of documents with close ones."""
+    return similar_texts(read(spark, folder, "documents"))
