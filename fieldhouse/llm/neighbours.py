@@ -2,13 +2,15 @@
 
 Vectors are dealt to lists of about equal size, each with a centroid. A vector
 near the boundary of several lists is put into all of them. The centroids are
-held in memory as a graph in which every centroid knows its nearest ones; to
-store a vector, a search walks it from the best of a few entry points. A query is
-compared with all centroids and reads every list whose centroid is hardly farther
-than the nearest one, however many these are.
+held in memory as a graph in which every centroid knows its nearest ones, and a
+search walks it from the best of a few entry points. A query reads every list
+whose centroid is at most so many times as far as the nearest one; the ratio is
+measured on a sample, as the least that finds the wanted share of neighbours.
 
 Inner products become distances by one more dimension that gives all indexed
-vectors the same length. Lists are split into parts of bounded size and
+vectors the same length. A query first reads its nearest lists; the others then
+return only what is at least as good as the last place found there. Neighbouring
+lists are compared together. They are split into parts of bounded size and
 queries are dealt to all parts, so a list may hold any share of the vectors.
 """
 
@@ -27,9 +29,12 @@ from fieldhouse.workspace import shared_root
 LIST_ROWS = 512  # vectors for each list, before boundary vectors are repeated
 MOST_LISTS = 16_384  # bounds the centroids held in memory
 SAMPLE_PER_LIST = 32  # vectors from which the centroids are found
+SAMPLE_NUMBERS = 1 << 26  # components that the sample holds at most
 COPIES, COPY_RATIO = 4, 1.25  # lists of a boundary vector; its distances against the nearest
-PROBE_RATIO = 1.25  # distances of the lists that a query reads, against the nearest
-PART_ROWS = 8192
+TRIALS = 512  # sampled queries on which the ratio of the lists to read is measured
+FIRST = 0.125  # share of its lists that a query reads first
+GROUP_NUMBERS = 1 << 22  # components of the lists that are compared together
+PART_ROWS = 1 << 14
 
 
 def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 7) -> np.ndarray:
@@ -50,7 +55,8 @@ def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 7) -> np.ndar
         order = np.argsort(cell @ (one - other), kind="stable")
         half = len(cell) * (share // 2) // share
         cells += [(cell[order[:half]], share // 2), (cell[order[half:]], share - share // 2)]
-    return np.unique(np.array([c for c in done if np.isfinite(c).all()], np.float32), axis=0)
+    # In the order found, neighbours stay close; equal ones count once.
+    return np.array(list(dict.fromkeys(tuple(c) for c in np.array(done, np.float32).tolist())), np.float32)
 
 
 @dataclass
@@ -72,6 +78,11 @@ class CentroidGraph:
         every = max(1, int(len(centroids) ** 0.5) // 2)
         return cls(centroids, np.concatenate(nearest), np.arange(0, len(centroids), every))
 
+    def gaps(self, vectors: np.ndarray) -> np.ndarray:
+        """The distances of all centroids from each vector."""
+        squares = (self.centroids**2).sum(1) - 2 * vectors @ self.centroids.T + (vectors**2).sum(1)[:, None]
+        return np.sqrt(np.maximum(squares, 0))
+
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest ``beam`` centroids met for each vector, nearest first, and their distances."""
         beam = min(beam, len(self.centroids))
@@ -99,11 +110,82 @@ class CentroidGraph:
             )
         return ids, np.sqrt(np.maximum(gaps + size, 0))
 
-    def within(self, vectors: np.ndarray, ratio: float) -> list[np.ndarray]:
-        """For each vector all centroids up to ``ratio`` times as far as its nearest one."""
-        squares, size = (self.centroids**2).sum(1), (vectors**2).sum(1)[:, None]
-        gaps = np.sqrt(np.maximum(squares - 2 * vectors @ self.centroids.T + size, 0))
-        return [np.flatnonzero(near) for near in gaps <= ratio * gaps.min(1, keepdims=True) + 1e-6]
+    def within(
+        self, vectors: np.ndarray, ratio: float, usual: float = 0.0, rows: np.ndarray | None = None, enough: int = 0
+    ) -> list[np.ndarray]:
+        """For each vector the centroids up to ``ratio`` times as far as its nearest one, nearest first.
+
+        A nearest centroid closer than ``usual`` counts as that far: one may lie on the
+        vector itself. Where the lists found hold less than ``enough`` of the ``rows``
+        of all lists, the next ones are added.
+        The graph is searched wider and wider until a centroid beyond the ratio is
+        met. A vector that needs a large part of all centroids is compared with all.
+        """
+        found = [np.zeros(0, int)] * len(vectors)
+        left, beam = np.arange(len(vectors)), 32
+        while len(left):
+            if beam * 8 < len(self.centroids):
+                ids, gaps = self.search(vectors[left], beam)
+            else:
+                gaps = self.gaps(vectors[left])
+                ids = np.argsort(gaps, 1, kind="stable")
+                gaps = np.take_along_axis(gaps, ids, 1)
+            near = gaps <= ratio * np.maximum(gaps[:, :1], usual) + 1e-6
+            if rows is not None:
+                near |= np.cumsum(rows[ids], 1) - rows[ids] < enough
+            done = ~near[:, -1] | (ids.shape[1] == len(self.centroids))
+            for row in np.flatnonzero(done):
+                found[left[row]] = ids[row][near[row]]
+            left, beam = left[~done], beam * 4
+        return found
+
+    def lists_of(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The lists that hold each vector: the nearest, and others hardly farther."""
+        ids, gaps = self.search(vectors, 16)
+        near = gaps[:, :COPIES] <= COPY_RATIO * gaps[:, :1] + 1e-6
+        return [i[:COPIES][n] for i, n in zip(ids, near)]
+
+
+def placed(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
+    """Vectors with one more component, all as long as the longest; of a query only the direction matters."""
+    vectors = vectors.astype(np.float64)
+    length = np.sqrt((vectors**2).sum(1))
+    if query:
+        vectors, extra = vectors * (longest / length)[:, None], np.zeros(len(vectors))
+    else:
+        extra = np.sqrt(np.maximum(longest**2 - length**2, 0))
+    return np.hstack([vectors, extra[:, None]]).astype(np.float32)
+
+
+def measured_ratio(
+    graph: CentroidGraph, sample: np.ndarray, longest: float, share: float, recall: float
+) -> tuple[float, float]:
+    """The ratio within which a query finds the lists of ``recall`` of its nearest vectors, measured on a sample.
+
+    Also returns how far the nearest centroid usually is.
+
+    ``share`` of the vectors are wanted, so as many are taken as the nearest of the
+    sample: they are about as far away as the nearest of all vectors.
+    """
+    sample = sample[(sample != 0).any(1)]
+    trials = sample[:: max(1, len(sample) // TRIALS)]
+    wanted = min(max(1, round(share * len(sample))), len(sample) - 1)
+    if wanted < 1:
+        return np.inf, 0.0
+    needed, closest = [], []
+    for at in range(0, len(trials), 64):
+        own = trials[at : at + 64]
+        scores = own @ sample.T
+        scores[np.arange(len(own)), np.arange(at, at + len(own)) * max(1, len(sample) // TRIALS)] = -np.inf  # itself
+        nearest = np.argpartition(-scores, wanted - 1, 1)[:, :wanted]
+        gaps = graph.gaps(placed(own, longest, True))
+        lists = graph.lists_of(placed(sample[nearest.ravel()], longest, False))
+        least = [gaps[i // wanted][own_lists].min() for i, own_lists in enumerate(lists)]
+        needed.append(np.array(least))
+        closest.append(gaps.min(1))
+    usual = float(np.median(np.concatenate(closest)))
+    against = np.repeat(np.maximum(np.concatenate(closest), max(usual, 1e-6)), wanted)
+    return max(1.0, float(np.quantile(np.concatenate(needed) / against, recall))), usual
 
 
 def usable(vector: str) -> Column:
@@ -116,27 +198,15 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def with_lists(vectors: DataFrame, graph: CentroidGraph, longest: float, query: bool) -> DataFrame:
-    """``vectors`` with the lists (``lists``) that a vector belongs to or that a query reads."""
+def with_lists(vectors: DataFrame, graph: CentroidGraph, longest: float, reach: tuple | None = None) -> DataFrame:
+    """``vectors`` with the ``lists`` that hold them, or that they read as queries (within ``reach``), nearest first."""
 
     @F.arrow_udf("array<int>")
     def lists(column: pa.Array) -> pa.Array:
-        found = []
-        every = matrix(column).astype(np.float64)
+        found, every = [], matrix(column)
         for at in range(0, len(every), 512):
-            own = every[at : at + 512]
-            length = np.sqrt((own**2).sum(1))
-            if query:  # only the direction of a query matters
-                own, extra = own * (longest / length)[:, None], np.zeros(len(own))
-            else:
-                extra = np.sqrt(np.maximum(longest**2 - length**2, 0))
-            placed = np.hstack([own, extra[:, None]]).astype(np.float32)
-            if query:
-                found += graph.within(placed, PROBE_RATIO)
-                continue
-            ids, gaps = graph.search(placed, 16)
-            near = gaps[:, :COPIES] <= COPY_RATIO * gaps[:, :1] + 1e-6
-            found += [i[:COPIES][n] for i, n in zip(ids, near)]
+            own = placed(every[at : at + 512], longest, reach is not None)
+            found += graph.lists_of(own) if reach is None else graph.within(own, *reach)
         return pa.array(found, pa.list_(pa.int32()))
 
     return vectors.withColumn("lists", lists(F.col("vector")))
@@ -144,16 +214,17 @@ def with_lists(vectors: DataFrame, graph: CentroidGraph, longest: float, query:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20,
-    list_rows: int = LIST_ROWS, part_rows: int = PART_ROWS,
+    recall: float = 0.96, list_rows: int = LIST_ROWS, part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner products that its lists hold.
 
     Both tables have the columns ``key`` and ``vector``. A vector never finds
-    its own key; ties go to the smaller key. Vectors that are null, zero, hold
-    null or non-finite components, or have another length than the longest ones
-    take no part, nor do rows with a null key; of rows that repeat a key, one
-    result stays. Centroids are found from a sample of ``SAMPLE_PER_LIST``
-    vectors for each list; all vectors are indexed.
+    its own key, nor vectors of another length than its own; ties go to the smaller
+    key. Vectors that are null, zero or hold null or non-finite components take no
+    part, nor do rows with a null key; of rows that repeat a key, one result stays.
+    Centroids, and how many lists to read for about ``recall`` of the neighbours,
+    are found from a sample of up to ``SAMPLE_PER_LIST`` vectors for each list; all
+    vectors are indexed.
 
     Columns: ``query_id``, ``rank`` from 1, the key, ``score`` in double precision.
     """
@@ -165,77 +236,123 @@ def nearest(
             F.col(key).alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("width")
         )
 
-    indexed = clean(vectors)
-    facts = indexed.groupBy("width").agg(F.count(F.lit(1)).alias("rows"), F.max(norm).alias("longest"))
-    widest = facts.orderBy(F.desc("width")).first()
-    schema = f"query_id {vectors.schema[key].dataType.simpleString()}, rank int, `{key}` {vectors.schema[key].dataType.simpleString()}, score double"
-    if widest is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    longest = float(widest["longest"])
-    indexed = indexed.where(F.col("width") == widest["width"])
-    asked = clean(queries).where(F.col("width") == widest["width"])
-
-    lists = int(min(MOST_LISTS, max(1, -(-widest["rows"] // list_rows))))
-    share = min(1.0, lists * SAMPLE_PER_LIST / widest["rows"])
-    sample = matrix(indexed.sample(share, 7).select("vector").toArrow().column(0).combine_chunks()).astype(np.float64)
+    indexed, asked = clean(vectors), clean(queries)
+    widths = indexed.groupBy("width").agg(F.count(F.lit(1)).alias("rows"), F.max(norm).alias("longest")).collect()
+    kind = vectors.schema[key].dataType.simpleString()
+    found = vectors.sparkSession.createDataFrame([], f"query_id {kind}, key {kind}, score double")
+    for row in widths:  # nearly always one
+        same = F.col("width") == row["width"]
+        found = found.unionByName(candidates(
+            indexed.where(same), asked.where(same), row["rows"], row["width"], float(row["longest"]), k, recall, list_rows, part_rows
+        ))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
+    once = found.groupBy("query_id", "key").agg(F.max("score").alias("score"))
+    return once.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("key").alias(key), "score")
+
+
+def candidates(
+    indexed: DataFrame, asked: DataFrame, rows: int, width: int, longest: float, k: int, recall: float, list_rows: int, part_rows: int
+) -> DataFrame:
+    """Vectors of one length that may be among a query's nearest: ``query_id, key, score``."""
+    lists = int(min(MOST_LISTS, max(1, -(-rows // list_rows))))
+    share = min(1.0, min(lists * SAMPLE_PER_LIST, SAMPLE_NUMBERS // width) / rows)
+    sample = matrix(indexed.sample(share, 7).select("vector").toArrow().column(0).combine_chunks()).astype(np.float32)
     if not len(sample):
-        sample = np.zeros((1, widest["width"]))
-    extra = np.sqrt(np.maximum(longest**2 - (sample**2).sum(1), 0))
-    graph = CentroidGraph.build(balanced_centroids(np.hstack([sample, extra[:, None]]), lists))
-
-    stored = with_lists(indexed, graph, longest, False).checkpoint()
-    asking = with_lists(asked, graph, longest, True).checkpoint()
-    stored_parts, asking_parts = parts_of(stored, part_rows), parts_of(asking, part_rows)
-    postings = dealt(stored, stored_parts, asking_parts).select(
-        "key", "vector", "list", F.col("other").alias("part"), F.col("part").alias("other")
-    )
-    probes = dealt(asking, asking_parts, stored_parts)
+        sample = np.zeros((1, width), np.float32)
+    graph = CentroidGraph.build(balanced_centroids(placed(sample, longest, False), lists))
+    ratio, usual = measured_ratio(graph, sample, longest, k / rows, recall)
+
+    together = max(1, GROUP_NUMBERS // (list_rows * width))  # lists that are compared together
+    stored = with_lists(indexed, graph, longest).checkpoint()
+    postings = stored.select("key", "vector", F.explode("lists").alias("list")).withColumn("group", (F.col("list") / together).cast("int"))
+    held = np.zeros(len(graph.centroids), np.int64)
+    for row in postings.groupBy("list").count().collect():  # one row for each list
+        held[row["list"]] = row["count"]
+    reach = (ratio, usual, held, COPIES * (k + 1))  # a vector may be in several lists, and the query among them
+    asking = with_lists(asked, graph, longest, reach).checkpoint()
+    first = F.ceil(F.size("lists") * FIRST).cast("int")
+
+    def read(asking: DataFrame, lists: Column, least: Column) -> DataFrame:
+        """The best of some lists of each query, if they reach ``least``."""
+        probes = asking.select("key", "vector", least.alias("least"), lists.alias("lists"))
+        groups = F.array_distinct(F.transform("lists", lambda i: (i / together).cast("int")))
+        probes = probes.withColumn("group", F.explode(groups)).withColumn(
+            "lists", F.filter("lists", lambda i: (i / together).cast("int") == F.col("group"))
+        )
+        return compared(postings, probes, k, part_rows)
+
+    near = read(asking, F.slice("lists", F.lit(1), first), F.lit(float("-inf"))).checkpoint()
+    once = near.groupBy("query_id", "key").agg(F.max("score").alias("score"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
+    last = once.withColumn("rank", place).where(F.col("rank") == k).select(F.col("query_id").alias("key"), F.col("score").alias("reached"))
+    rest = F.slice("lists", first + 1, F.greatest(F.size("lists") - first, F.lit(0)))
+    return near.unionByName(read(asking.join(last, "key", "left"), rest, F.coalesce("reached", F.lit(float("-inf")))))
+
+
+def compared(postings: DataFrame, probes: DataFrame, k: int, part_rows: int) -> DataFrame:
+    """For each query the ``k`` best vectors in each part of its lists that reach its ``least``."""
+    kind = probes.schema["key"].dataType
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
         found = ([], [], [])
         if left.num_rows and right.num_rows:
-            own, base = (matrix(t.column("vector").combine_chunks()).astype(np.float64) for t in (left, right))
-            ids, names = right.column("key").to_numpy(), left.column("key").to_numpy()
-            by_key = np.argsort(ids, kind="stable")
-            ids, base = ids[by_key], base[by_key]
-            for at in range(0, len(own), 256):
-                scores = own[at : at + 256] @ base.T
-                scores[names[at : at + 256, None] == ids] = -np.inf
-                for name, row in zip(names[at : at + 256], scores):
-                    least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                    near = np.flatnonzero((row >= least) & np.isfinite(row))
-                    near = near[np.argsort(-row[near], kind="stable")][:k]
-                    found[0].append(np.full(len(near), name))
-                    found[1].append(ids[near])
-                    found[2].append(row[near])
-        columns = [np.concatenate(f) if f else [] for f in found]
-        types = (left.schema.field("key").type, left.schema.field("key").type, pa.float64())
+            right = right.take(pa.array(np.argsort(right.column("key").to_numpy(), kind="stable")))
+            own, base = (matrix(t.column("vector").combine_chunks()) for t in (left, right))
+            ids, names, least = right.column("key").to_numpy(), left.column("key").to_numpy(), left.column("least").to_numpy()
+            lists = left.column("lists").combine_chunks()
+            starts, readers = lists.offsets.to_numpy(), np.repeat(np.arange(len(own)), np.diff(lists.offsets.to_numpy()))
+            wanted = lists.values.to_numpy()[starts[0] : starts[-1]]
+            for number in np.unique(wanted):
+                held, asking = np.flatnonzero(right.column("list").to_numpy() == number), readers[wanted == number]
+                if not len(held):
+                    continue
+                there = base[held].astype(np.float64)
+                for at in range(0, len(asking), 256):
+                    some = asking[at : at + 256]
+                    scores = own[some].astype(np.float64) @ there.T
+                    scores[names[some, None] == ids[held]] = -np.inf
+                    floor = least[some]
+                    if len(held) > k:
+                        floor = np.maximum(floor, np.partition(scores, -k, 1)[:, -k])
+                    query, place = np.nonzero((scores >= floor[:, None]) & np.isfinite(scores))
+                    found[0].append(some[query])
+                    found[1].append(held[place])
+                    found[2].append(scores[query, place])
+        if not sum(map(len, found[0])):
+            return pa.table([pa.array([], t) for t in (left.schema.field("key").type,) * 2 + (pa.float64(),)], ["query_id", "key", "score"])
+        query, place, score = map(np.concatenate, found)
+        _, same = np.unique(ids, return_inverse=True)  # a vector may be in several lists
+        _, single = np.unique(query * len(ids) + same[place], return_index=True)
+        query, place, score = query[single], place[single], score[single]
+        order = np.lexsort((place, -score, query))  # vectors are in the order of their keys
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        order = order[rank < k]
+        types = (left.schema.field("key").type, right.schema.field("key").type, pa.float64())
+        columns = (names[query[order]], ids[place[order]], score[order])
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "key", "score"])
 
-    kind = vectors.schema[key].dataType.simpleString()
-    group = ("list", "part", "other")
-    met = probes.groupBy(*group).cogroup(postings.groupBy(*group))
-    found = met.applyInArrow(best, f"query_id {kind}, key {kind}, score double")
-    once = found.groupBy("query_id", "key").agg(F.max("score").alias("score"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
-    return once.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("key").alias(key), "score")
+    of_postings, of_probes = parts_of(postings, part_rows), parts_of(probes, part_rows)
+    held = dealt(postings, of_postings, of_probes).select(
+        "key", "vector", "list", "group", F.col("other").alias("part"), F.col("part").alias("other")
+    )
+    group = ("group", "part", "other")
+    met = dealt(probes, of_probes, of_postings).groupBy(*group).cogroup(held.groupBy(*group))
+    return met.applyInArrow(best, f"query_id {kind.simpleString()}, key {kind.simpleString()}, score double")
 
 
 def parts_of(table: DataFrame, part_rows: int) -> dict[int, int]:
-    """Into how many parts each list is split; lists are bounded in number."""
-    sizes = table.select(F.explode("lists").alias("list")).groupBy("list").count().collect()
-    return {r["list"]: -(-r["count"] // part_rows) for r in sizes}
+    """Into how many parts each group of lists is split; groups are bounded in number."""
+    return {r["group"]: -(-r["count"] // part_rows) for r in table.groupBy("group").count().collect()}
 
 
 def dealt(table: DataFrame, own: dict[int, int], others: dict[int, int]) -> DataFrame:
-    """A row for each list of a vector, in one part of its own side and for every part of the other."""
-    rows = table.select("key", "vector", F.explode("lists").alias("list"))
+    """Each row in one ``part`` of its own side and once for every part of the other (``other``)."""
 
     def parts(sizes: dict[int, int]) -> Column:
         split = {i: n for i, n in sizes.items() if n > 1}
         if not split:
             return F.lit(1)
-        return F.coalesce(F.create_map(*[F.lit(x) for pair in split.items() for x in pair])[F.col("list")], F.lit(1))
+        return F.coalesce(F.create_map(*[F.lit(x) for pair in split.items() for x in pair])[F.col("group")], F.lit(1))
 
     part = F.pmod(F.xxhash64("key"), parts(own)).cast("int")
-    return rows.select("key", "vector", "list", part.alias("part"), F.explode(F.sequence(F.lit(0), parts(others) - 1)).alias("other"))
+    return table.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts(others) - 1)))
