@@ -27,12 +27,19 @@ NUMBERS = re.compile(r"[0-9 ().+-]+")
 DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/@:?#<>\"']{1,64}:[^\s/@?#<>\"']{1,64}@[A-Za-z0-9.-]+")
+LOGIN = re.compile(r"[^\s/@:?#<>\"']++:[^\s/@?#<>\"']++@[A-Za-z0-9.-]+")
 #: Words that announce an account number, in the languages of the corpus.
 CUES = ("iban", "account", "acct", "konto", "kontonummer", "cuenta", "compte")
-NUMBER_AFTER_CUE = re.compile(
-    r"(?: ?(?:no|nr|number|num)\b\.?)?[ ]{0,2}[:#=]?[ ]{0,2}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?\b|[0-9](?:[ -]?[0-9]){5,16}\b)", re.I
-)
+AFTER_CUE = re.compile(r"(?: ?(?:no|nr|number|num)\b\.?)? {0,2}[:#=]? {0,2}", re.I | re.A)
+ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){5,}(?![A-Za-z0-9])")
+COUNTRY = re.compile("[A-Za-z]{2}[0-9]{2}")
+#: Lengths of international account numbers by country.
+IBAN_LENGTHS = {word[:2]: int(word[2:]) for word in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 "
+    "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 "
+    "LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 "
+    "ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+).split()}
 
 Span = tuple[int, int, int]  # start, rank of the kind, end
 
@@ -43,10 +50,22 @@ def luhn(digits: str) -> bool:
     return (sum(int(d) for d in digits[::-2]) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
-def iban(value: str) -> bool:
-    """Whether the two digits after the country code check the rest."""
-    value = value.replace(" ", "").upper()
-    return 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+def iban_end(text: str, start: int) -> int | None:
+    """Where the international account number that starts here ends; its country sets the length, two digits check it."""
+    length = IBAN_LENGTHS.get(text[start : start + 2].upper(), 0) if COUNTRY.match(text, start) else 0
+    value, end = "", start
+    while len(value) < length:
+        if text[end : end + 1] == " ":  # groups may be set apart
+            end += 1
+        sign = text[end : end + 1]
+        if not (sign.isascii() and sign.isalnum()):
+            return None
+        value += sign.upper()
+        end += 1
+    after = text[end : end + 1]
+    if not length or (after.isascii() and after.isalnum()):
+        return None
+    return end if int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1 else None
 
 
 @lru_cache(maxsize=1)
@@ -87,10 +106,12 @@ def personal_spans(text: str | None) -> list[Span]:
             if found:
                 spans.append((end + 1, 4, found.end()))
         elif end >= account_from and (not text[end + 1 : end + 2].isalpha()):
-            found = NUMBER_AFTER_CUE.match(text, end + 1)
-            if found and (found[1][0].isdigit() or iban(found[1])):
-                account_from = found.end()
-                spans.append((found.start(1), 5, account_from))
+            start = AFTER_CUE.match(text, end + 1).end()
+            found = ACCOUNT.match(text, start)
+            stop = found.end() if found else iban_end(text, start)
+            if stop:
+                account_from = stop
+                spans.append((start, 5, stop))
     return sorted(spans)
 
 
