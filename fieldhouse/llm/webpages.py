@@ -6,9 +6,10 @@ form an equivalence class; classes found on a good part of the pages are the
 template, and since an element's path holds its parents, they nest by
 themselves. What a template holds between its elements are slots. A slot with
 the same text everywhere belongs to the template too, inside a marked article
-as well; menus, adverts, forms, comments and the like are told by their elements
-and class names. The remaining slots are the article; where some of them stand in
-an element that marks the article, only those.
+as well, unless it stands between slots that vary: that is a heading or phrase the
+site's articles share. Menus, adverts, forms, comments and the like are told by
+their elements and class names. The remaining slots are the article; where most of
+their text stands in elements that mark the article, only those.
 
 Occurrence vectors are compared by a sum of digests that is built up before
 anything is shuffled, so a host may hold any share of the pages.
@@ -48,6 +49,8 @@ BESIDE_NAMES = frozenset(
 JOINED_NAMES = frozenset("area bar block bottom box button buttons icons item items link links list main post posts section site slot top".split())
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 TAG = re.compile(r"</?([a-zA-Z][a-zA-Z0-9-]*)")
+# The rest of a tag: quotes count only where a value begins.
+TAG_REST = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+>""")
 
 Slot = tuple[str, bool, bool, str]  # path, beside the article, inside a marked article, text
 
@@ -109,7 +112,7 @@ def element_texts(page: str | None) -> Iterator[tuple[Element, str]]:
         tag, closes = found[1].lower(), page[start + 1] == "/"
         end = tag_end(page, found.end())
         at = end
-        if tag in HIDDEN and not closes:
+        if tag in HIDDEN and not closes and not (tag == "svg" and page.endswith("/>", start, end)):
             at = after_element(page, tag, end)
         elif tag == "br":
             text.append(" ")
@@ -127,15 +130,9 @@ def element_texts(page: str | None) -> Iterator[tuple[Element, str]]:
 
 
 def tag_end(page: str, at: int) -> int:
-    """Where a tag ends; signs inside quoted values don't end it."""
-    while True:
-        end = page.find(">", at)
-        if end < 0:
-            return len(page)
-        inside = page[at:end]
-        if inside.count('"') % 2 == 0 or (quote := page.find('"', end)) < 0:
-            return end + 1
-        at = quote + 1
+    """Where a tag ends; signs inside quoted values don't end it, unless the quote is never closed."""
+    rest = TAG_REST.match(page, at)
+    return rest.end() if rest else page.find(">", at) + 1 or len(page)
 
 
 def after_element(page: str, tag: str, at: int) -> int:
@@ -213,6 +210,20 @@ def site_templates(found: DataFrame, least_pages: int = 3, least_share: float =
     return known.where(enough & (F.col("least") == F.col("most"))).groupBy("host").agg(F.collect_list("path").alias("fixed"))
 
 
+def with_templates(pages: DataFrame, templates: DataFrame, most_bytes: int = 32 << 20, spread: int = 32) -> DataFrame:
+    """Pages with the ``fixed`` paths of their host.
+
+    Templates of up to ``most_bytes`` in all are broadcast and the pages stay where
+    they are. Larger ones are joined, each host's pages spread over ``spread`` keys.
+    """
+    size = templates.agg(F.sum(F.length(F.array_join("fixed", "")) + 64)).first()[0] or 0
+    if size <= most_bytes:
+        return pages.join(F.broadcast(templates), "host", "left")
+    keys = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long")))
+    spread_pages = pages.withColumn("spread", F.pmod(F.xxhash64("key", "url"), F.lit(spread)))
+    return spread_pages.join(templates.withColumn("spread", keys), ["host", "spread"], "left").drop("spread")
+
+
 def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """The key, address and main text (``text``) of every page, its blocks on lines of their own.
 
@@ -227,11 +238,19 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", page: s
     digests = F.transform("slots", lambda s: F.struct(F.concat(F.lit("/"), s["path"]).alias("path"), F.xxhash64(s["text"]).alias("digest")))
     itself = F.array(F.struct(F.lit("").alias("path"), F.lit(0).cast("long").alias("digest")))
     contents = source.select("host", F.xxhash64("slots").alias("row"), F.explode(F.concat(itself, digests)).alias("slot"))
-    templates = site_templates(contents.select("host", "row", "slot.*"))
+    templates = site_templates(contents.select("host", "row", "slot.*")).checkpoint()
     fixed = F.coalesce("fixed", F.array().cast("array<string>"))
-    own = F.filter("slots", lambda s: ~F.array_contains(fixed, F.concat(F.lit("/"), s["path"])))
-    kept = source.join(templates, "host", "left").select("key", "url", own.alias("slots"))
-    chosen = F.filter("slots", lambda s: s["article"] | ~F.exists("slots", lambda other: other["article"]))
+    varies = F.transform("slots", lambda s: ~F.array_contains(fixed, F.concat(F.lit("/"), s["path"])))
+    kept = with_templates(source, templates).withColumn("varies", varies)
+    first, after = F.array_position("varies", True), F.array_position(F.reverse("varies"), True)
+    between = F.slice("slots", F.greatest(first, F.lit(1)).cast("int"), (F.size("slots") + 2 - after - first).cast("int"))
+    kept = kept.select("key", "url", F.when(first > 0, between).otherwise(F.slice("slots", 1, 0)).alias("slots"))
+
+    def size(slots: Column) -> Column:
+        return F.aggregate(slots, F.lit(0).cast("long"), lambda total, s: total + F.length(s["text"]))
+
+    marked = F.filter("slots", lambda s: s["article"])
+    chosen = F.when(2 * size(marked) >= size(F.col("slots")), marked).otherwise(F.col("slots"))
     return kept.select(
         F.col("key").alias(key), F.col("url").alias(url),
         F.array_join(F.transform(chosen, lambda s: s["text"]), "\n").alias("text"),
