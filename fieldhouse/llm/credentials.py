@@ -5,20 +5,24 @@ long hexadecimal strings. Further long strings are judged by the Shannon
 entropy of a window that slides over them: the counts of the characters in the
 window are kept up to date by adding the one that enters and removing the one
 that leaves. How much entropy is suspicious depends on the class of characters
-the string is made of; letters that keep changing case are hardly words. Harmless
-forms, such as UUIDs, are on an allow-list, and a word like "example" clears the
-part of a string that it stands in.
+the string is made of. A string is judged without its parts, between the signs that join
+them, that read like words or names in a program, or that hold a word like
+"example"; UUIDs and other harmless forms are on an allow-list.
 
-Everything is built from Spark's own functions.
+Everything is built from Spark's own functions. Long lists of matches are worked
+through in groups, so that cost grows with the text and not with its square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.llm.names import unused
+
 ASSIGN = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -27,7 +31,7 @@ HEX = "[0-9a-f]{24,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes, the narrowest first, with the entropy in bits from which a window is suspicious.
-CLASSES = (("^[0-9]+$", math.inf), ("^(?=.*[A-Z][a-z][A-Z])[A-Za-z_-]+$", 3.6), ("^[A-Za-z_-]+$", 4.1), ("^[0-9A-Fa-f-]+$", 3.0), ("^.+$", 3.8))
+CLASSES = (("^[0-9]+$", 3.0), ("^(?=.*[A-Z][a-z][A-Z])[A-Za-z_-]+$", 3.6), ("^[A-Za-z_-]+$", 4.1), ("^[0-9A-Fa-f-]+$", 3.0), ("^.+$", 3.8))
 #: Candidates that are no secrets although they look random.
 ALLOWED = (
     "^([A-Za-z_-]{1,19}=)?[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
@@ -36,8 +40,39 @@ ALLOWED = (
 )
 #: Words and sequences that clear the part of a candidate, between the signs that join it, in which they stand.
 SAMPLES = "(?i)example|placeholder|abcdefghij|0123456789"
+#: Parts that read like words: capitals only begin them or stand for a short name, digits only end them, few have two letters.
+WORDS = (
+    "^(?!(?:.*?[A-Z][a-z](?![a-z])){3})"
+    "(?:(?:[A-Z][a-z]+|[a-z]{2,}|[A-Z]{1,5}(?=[A-Z][a-z]|[0-9/_=-]|$))+[0-9]{0,4}|[0-9]{1,8})[=/_-]?$"
+)
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<start: int, end: int, value: string>>"
+GROUP = 64
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_groups(
+    items: Column, carry: Column, after: Callable[[Column, Column], Column], work: Callable[[Column, Column], Column]
+) -> Column:
+    """What ``work`` makes of each group of items and of what was carried there.
+
+    ``after`` gives what a group hands on to the next. Items added to one growing
+    list would be copied again with each of them; groups keep the lists short.
+    """
+
+    def grouped(items: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / GROUP).cast("int"))
+        return F.transform(starts, lambda at: F.slice(items, at * GROUP + 1, F.lit(GROUP)))
+
+    def worked(groups: Column) -> Column:
+        carried = F.aggregate(groups, F.array(carry), lambda done, group: F.array_append(done, after(F.element_at(done, -1), group)))
+        return F.zip_with(groups, F.slice(carried, F.lit(1), F.size(groups)), work)
+
+    return bound(bound(items, grouped), worked)
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -50,7 +85,6 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
     sizes = F.zip_with(gaps, F.transform(found, lambda m: F.length(m)), lambda gap, m: F.struct(gap.alias("gap"), m.alias("own")))
     steps = F.zip_with(F.slice(sizes, 1, F.size(found)), values, lambda s, v: F.struct(s["gap"].alias("gap"), s["own"].alias("own"), v.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done["at"] + step["gap"]
@@ -58,8 +92,43 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), step["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
-    spans = F.aggregate(steps, start, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
+    def passed(at: Column, group: Column) -> Column:
+        return F.aggregate(group, at, lambda at, step: at + step["gap"] + step["own"])
+
+    def spans_of(group: Column, at: Column) -> Column:
+        return F.aggregate(group, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"])
+
+    spans = F.flatten(in_groups(steps, F.lit(0), passed, spans_of))
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPANS))
+
+
+def furthest(upto: Column, spans: Column) -> Column:
+    """The largest end of ``spans`` and of what came before."""
+    return F.aggregate(spans, upto, lambda done, s: F.greatest(done, s["end"]))
+
+
+def covered(text: Column, spans: Column, cover: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with the ``spans``, ordered by start, replaced.
+
+    ``cover`` is given how many characters a span adds to those before it, and
+    whether it stands apart from them.
+    """
+
+    def copy(group: Column, at: Column) -> Column:
+        def replaced(part: Column) -> Column:
+            def add(done: Column, s: Column) -> Column:
+                begin = F.greatest(s["start"], done["upto"])
+                end = F.greatest(s["end"], begin)
+                between = F.substring(part, done["upto"] - at + 1, begin - done["upto"])
+                return F.struct(end.alias("upto"), F.concat(done["text"], between, cover(end - begin, s["start"] >= done["upto"])).alias("text"))
+
+            return F.aggregate(group, F.struct(at.alias("upto"), F.lit("").alias("text")), add, lambda done: done["text"])
+
+        return bound(F.substring(text, at + 1, furthest(at, group) - at), replaced)
+
+    rest = F.substring(text, furthest(F.lit(0), spans) + 1, F.length(text))
+    pieces = in_groups(spans, F.lit(0), furthest, copy)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
 
 
 def weight(count: Column) -> Column:
@@ -101,10 +170,12 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.slice(turns, 1, F.length(value)), start, slide, lambda done: done["best"])
 
 
-def without_samples(value: Column) -> Column:
-    """A candidate without the parts that are told to be samples."""
-    parts = F.filter(F.split(value, "(?<=[=/_-])"), lambda part: ~part.rlike(SAMPLES))
-    return F.when(value.rlike(SAMPLES) & ~value.rlike(ALLOWED[1]), F.array_join(parts, "")).otherwise(value)
+def unexplained(value: Column) -> Column:
+    """A candidate without the parts that read like words or are told to be samples."""
+    parts = F.filter(
+        F.split(value, "(?<=[=/_-])"), lambda part: ~(part.rlike(SAMPLES) | ((F.length(part) > 2) & part.rlike(WORDS)))
+    )
+    return F.when(value.rlike(ALLOWED[0]) | value.rlike(ALLOWED[1]), value).otherwise(F.array_join(parts, ""))
 
 
 def suspicious(value: Column) -> Column:
@@ -113,7 +184,7 @@ def suspicious(value: Column) -> Column:
     allowed = F.lit(False)
     for form in ALLOWED:
         allowed = allowed | value.rlike(form)
-    return F.when(allowed | (least == math.inf), False).otherwise(highest_entropy(value) >= least)
+    return F.when(allowed | (F.length(value) < WINDOW), False).otherwise(highest_entropy(value) >= least)
 
 
 def of_kind(spans: Column, kind: str, rank: int) -> Column:
@@ -138,31 +209,21 @@ def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
     known = F.concat(
         of_kind(assigned, "assign", 0), of_kind(located(whole, ACCESS), "access", 1), of_kind(located(whole, HEX), "hex", 2)
     )
-    judged = F.transform(
-        located(whole, CANDIDATE), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), without_samples(s["value"]).alias("value"))
-    )
-    random = F.filter(judged, lambda s: suspicious(s["value"]))
-    found = docs.withColumn("_known", known).withColumn("_random", of_kind(random, "entropy", 3))
-    outside = F.filter(
-        "_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
-    ordered = F.array_sort(F.concat("_known", outside))
+    found, own = unused(docs, "known"), unused(docs, "random")
+    located_known = docs.withColumn(found, F.array_sort(known))
+    # Blanks keep the places of all else.
+    others = covered(whole, F.col(found), lambda length, apart: F.repeat(F.lit(" "), length))
+    random = F.filter(located(others, CANDIDATE), lambda s: bound(unexplained(s["value"]), suspicious))
+    ordered = F.array_sort(F.concat(found, own))
     shown = F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.withColumn(spans, shown).drop("_known", "_random")
+    return located_known.withColumn(own, of_kind(random, "entropy", 3)).withColumn(own, shown).drop(found, spans).withColumnRenamed(own, spans)
 
 
 def without_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret in a text column replaced by ``mark``; null texts stay null."""
-    found = with_secrets(docs, text, "_secrets")
-    start = F.struct(F.lit(0).alias("upto"), F.lit("").alias("text"))
+    """``docs`` with each secret in a text column replaced by ``mark``; null texts stay null.
 
-    def copy(done: Column, span: Column) -> Column:
-        between = F.substring(F.col(text), done["upto"] + 1, F.greatest(span["start"] - done["upto"], F.lit(0)))
-        marked = F.when(span["start"] >= done["upto"], F.concat(done["text"], between, F.lit(mark))).otherwise(done["text"])
-        return F.struct(F.greatest(done["upto"], span["end"]).alias("upto"), marked.alias("text"))
-
-    def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(F.col(text), done["upto"] + 1, F.length(F.col(text))))
-
-    cleaned = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, copy, rest)).otherwise(F.col(text))
-    return found.withColumn(text, cleaned).drop("_secrets")
+    Secrets that overlap are replaced together.
+    """
+    spans = unused(docs, "secrets")
+    found = with_secrets(docs, text, spans)
+    return found.withColumn(text, covered(F.col(text), F.col(spans), lambda length, apart: F.when(apart, mark).otherwise(""))).drop(spans)
