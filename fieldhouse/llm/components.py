@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldhouse.workspace import shared_root
 
+BUSY_SHARE = 1000  # a class is busy if it holds at least this fraction of the rows
+
 
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Each linked node with the smallest node of its component (``node``, ``root``).
@@ -34,3 +36,17 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
         if now == state:
             return edges
         state = now
+
+
+def with_classes(rows: DataFrame, classes: DataFrame, name: str, size: str) -> DataFrame:
+    """Each row with the columns of its class: ``name`` tells it, ``size`` counts its rows.
+
+    A class may hold any share of the rows. The busiest ones, of which there are
+    ``BUSY_SHARE`` at most, are broadcast, so that their rows stay where they are and
+    don't meet in one task; the others are joined.
+    """
+    classes = classes.checkpoint()
+    total = classes.agg(F.sum(size)).first()[0] or 0
+    busy = F.broadcast(classes.where(F.col(size) * BUSY_SHARE >= total))
+    others = rows.join(busy.select(name), name, "left_anti").join(classes, name)
+    return rows.join(busy, name).unionByName(others)

@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.llm.components import with_classes
+from fieldhouse.llm.names import unused
 from fieldhouse.workspace import shared_root
 
 BLOCK_BYTES = 4096
@@ -106,7 +108,7 @@ def copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     classes = named.groupBy("name").agg(
         F.max(F.struct("key", "row")).alias("stays"), F.count(F.lit(1)).alias("group_size")
     )
-    return named.join(classes, "name").select(
+    return with_classes(named, classes, "name", "group_size").select(
         F.col("key").alias(key),
         F.col("stays.key").alias("keep_id"),
         "group_size",
@@ -130,9 +132,10 @@ def one_of_each(docs: DataFrame, classes: DataFrame, key: str, digest: str, own:
         F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")
     ).checkpoint()
     dropped = marks.where("not _kept").select("_key", "_digest")
-    found = docs.withColumn("_own", own)
-    same = found[key].eqNullSafe(dropped["_key"]) & (found["_own"] == dropped["_digest"])
+    name = unused(docs, "_own")
+    found = docs.withColumn(name, own)
+    same = found[key].eqNullSafe(dropped["_key"]) & (found[name] == dropped["_digest"])
     kept = found.join(dropped, same, "left_anti")
     if not marks.where("_kept and _rows > 1").isEmpty():
-        kept = kept.dropDuplicates([key, "_own"])
-    return kept.drop("_own")
+        kept = kept.dropDuplicates([key, name])
+    return kept.drop(name)

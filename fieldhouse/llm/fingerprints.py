@@ -24,14 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.llm.components import components
+from fieldhouse.llm.components import components, with_classes
 from fieldhouse.workspace import shared_root
 
 QUARTERS = 4
 TILE_ROWS = 4096
 COMPARED = 1 << 21  # pairs of fingerprints held at a time
 HASHED = 1 << 16  # shingle hashes held at a time
-BUSY_SHARE = 1000  # a fingerprint is busy if it holds at least this fraction of the texts
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -140,9 +139,6 @@ def similar_texts(
     text counts as empty; texts without words have the fingerprint 0, which is
     linked like any other. Rows with a null key are linked too but lend no id.
     Whole texts are read; other columns are left out.
-
-    A fingerprint may belong to any share of the rows. The busiest, at most
-    ``BUSY_SHARE`` of them, are broadcast, so that their rows stay where they are.
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), fingerprints(F.col(text), words).alias("print")).checkpoint()
@@ -151,9 +147,5 @@ def similar_texts(
     tied = prints.join(roots.withColumnRenamed("node", "print"), "print", "left")
     tied = tied.select("print", "id", "rows", F.coalesce("root", "print").alias("root"))
     least = tied.groupBy("root").agg(F.min("id").alias("component_id"))
-    classes = tied.join(least, "root").select("print", "rows", "component_id").checkpoint()
-
-    busy = classes.where(F.col("rows") * BUSY_SHARE >= rows.count()).drop("rows")
-    busy, others = F.broadcast(busy), classes.drop("rows")
-    known = rows.join(busy, "print").unionByName(rows.join(busy, "print", "left_anti").join(others, "print"))
+    known = with_classes(rows, tied.join(least, "root").select("print", "rows", "component_id"), "print", "rows")
     return known.select(F.col("id").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.llm.components import components
+from fieldhouse.llm.components import components, with_classes
 from fieldhouse.llm.copies import one_of_each
 from fieldhouse.llm.memory import remembered
 from fieldhouse.workspace import shared_root
@@ -260,7 +260,7 @@ def near_duplicates(
         F.min("key").alias("class_id"), F.min(F.struct(F.col("key").isNull(), "key", "row"))["row"].alias("stays"),
         F.count(F.lit(1)).alias("class_size"),
     )
-    return classed.join(classes, "class").select(
+    return with_classes(classed, classes, "class", "class_size").select(
         F.col("key").alias(key), "class_id", "class_size", (F.col("row") == F.col("stays")).alias("kept"),
         F.col("node").alias("words_digest"),
     )
