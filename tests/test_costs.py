@@ -13,7 +13,6 @@ from fieldhouse.sources.billing import read_billing, scan_ledger
 from fieldhouse.specs import Budget
 from tests.builders import ledger_lines
 
-# A 16-line sample ledger (sample figures, not real spend), as a CSV export.
 # A made-up ledger with round amounts; the expected figures below are worked out by hand.
 SAMPLE_CSV = """date,service,usage_type,amount,App,Env,Owner,CostCenter,resource_id,exported_at
 2024-03-02,AmazonEC2,BoxUsage:r6.xlarge,300,atlas,prod,core,0042,,
