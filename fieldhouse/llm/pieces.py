@@ -14,7 +14,9 @@ Python worker, because most words recur.
 
 from __future__ import annotations
 
+import codecs
 import re
+import string
 from array import array
 
 import ahocorasick
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldhouse.llm.memory import remembered
 
 MARK = "▁"  # stands for a space in pieces
-REMEMBERED = 150_000  # words whose ids a worker keeps
+REMEMBERED = 250_000  # words in each generation whose ids a worker keeps
 REMEMBERED_PAIRS = 400_000
 LONGEST_REMEMBERED = 48  # characters; longer stretches seldom recur
 
@@ -64,9 +66,15 @@ class PieceEncoder:
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.stretches = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-        self.fits: dict[int, bool] = {}
-        self.never_alone = {i for p, i in self.id_of.items() if self.merged(p) != [p]}
-        self.known = KnownWords(self)
+        self.length = [len(p) for p in self.text_of]
+        self.after = [Followers(self, i) for i in ids]
+        self.first = dict.fromkeys(self.id_of.values(), True)
+        self.first |= {i: False for p, i in self.id_of.items() if self.merged(p) != [p]}
+        self.pairs = 0  # remembered in ``after``
+        joined = {b for p in self.id_of for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.closing = "".join(c for c in string.punctuation if c not in joined)
+        self.known, self.line_starts = KnownWords(self, MARK), KnownWords(self, "")
+        self.newline = self.stretch_ids("\n")
         shown = [self.bytes_of.get(i) or self.text_of[i].replace(MARK, " ").encode() for i in ids]
         for i in ids:
             shown[i] = b"" if i in self.hidden else " ⁇ ".encode() if i == self.unknown else shown[i]
@@ -79,52 +87,42 @@ class PieceEncoder:
     def merged(self, text: str) -> list[str]:
         """The pieces of ``text`` by applying the best merge again and again."""
         parts = list(text)
-        while len(parts) > 1:
-            scores = [self.score_of.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in scores if s is not None), default=None)
-            if best is None:
-                break
+        score, none = self.score_of.get, -float("inf")
+        scores = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], none)
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], none)
         return parts
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their texts stand together."""
         a, b = self.text_of[left], self.text_of[right]
         bridged = any(a[i:] + b[:j] in self.id_of for i in range(len(a)) for j in range(1, len(b) + 1))
-        fit = not bridged or self.merged(a + b) == [a, b]
-        if len(self.fits) < REMEMBERED_PAIRS:
-            self.fits[left << 32 | right] = fit
-        return fit
+        return not bridged or self.merged(a + b) == [a, b]
 
     def stretch_ids(self, text: str) -> bytes:
         """Ids of one stretch as 32-bit integers."""
-        last = [-1] * (len(text) + 1)  # last token of each prefix; -1: none or a character without a piece
-        size = [1] * (len(text) + 1)
-        done = 0
-        fits = self.fits
+        last = [-1] * len(text)  # last token of the prefix up to each character; -1: a character without a piece
+        after = [self.first] * (len(text) + 1)  # which tokens may follow that prefix; the one at -1 is empty
+        done = -1
         for end, (length, token) in self.automaton.iter(text):
-            end += 1
-            if end <= done:
-                continue
-            before = last[end - length]
-            if before >= 0:
-                fit = fits.get(before << 32 | token)
-                if fit is None:
-                    fit = self.compatible(before, token)
-                if not fit:
-                    continue
-            elif token in self.never_alone:
-                continue
-            last[end], size[end], done = token, length, end
+            if end > done and after[end - length][token]:
+                last[end], after[end], done = token, self.after[token], end
         out: list[int] = []
-        at = len(text)
-        while at:
-            if last[at] >= 0:
-                out.append(last[at])
+        at = len(text) - 1
+        while at >= 0:
+            token = last[at]
+            if token >= 0:
+                out.append(token)
+                at -= self.length[token]
             else:
-                out.extend(self.byte_ids[b] for b in reversed(text[at - 1].encode("utf-8", "surrogatepass")))
-            at -= size[at]
+                out.extend(self.byte_ids[b] for b in reversed(text[at].encode("utf-8", "surrogatepass")))
+                at -= 1
         out.reverse()
         return array("i", out).tobytes()
 
@@ -183,37 +181,61 @@ class PieceEncoder:
         return texts
 
 
+class Followers(dict):
+    """Whether each token may follow the token ``left``; judged when first asked for."""
+
+    def __init__(self, encoder: PieceEncoder, left: int):
+        super().__init__()
+        self.encoder, self.left = encoder, left
+
+    def __missing__(self, right: int) -> bool:
+        fit = self.encoder.compatible(self.left, right)
+        if self.encoder.pairs < REMEMBERED_PAIRS:
+            self.encoder.pairs += 1
+            self[right] = fit
+        return fit
+
+
 class KnownWords(dict):
-    """Ids of words that follow a space; the frequent ones are kept."""
+    """Ids of words that follow ``before``; those met lately are kept.
+
+    Words are kept in two generations. A full one becomes the older, whose
+    words return to the newer one when they recur; the others are forgotten.
+    """
 
-    def __init__(self, encoder: PieceEncoder):
+    def __init__(self, encoder: PieceEncoder, before: str):
         super().__init__()
-        self.encoder = encoder
-        self.line_starts: dict[str, bytes] = {}
+        self.encoder, self.before = encoder, before
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        first, *rest = word.split("\n")
-        if rest:
-            newline = self.encoder.stretch_ids("\n")
-            return newline.join([self[first], *map(self.line_start, rest)])
-        return self.kept(self, word, self.encoder.stretch_ids(MARK + word))
-
-    def line_start(self, word: str) -> bytes:
-        ids = self.line_starts.get(word)
-        return self.kept(self.line_starts, word, self.encoder.stretch_ids(word)) if ids is None else ids
-
-    def kept(self, known: dict[str, bytes], word: str, ids: bytes) -> bytes:
-        if len(word) <= LONGEST_REMEMBERED and len(known) < REMEMBERED:
-            known[word] = ids
+        if "\n" in word:
+            first, *rest = word.split("\n")
+            return self.encoder.newline.join([self[first], *map(self.encoder.line_starts.__getitem__, rest)])
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.found(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
         return ids
 
+    def found(self, word: str) -> bytes:
+        """Ids of a new word; no piece joins a word to the punctuation that closes it."""
+        bare = word.rstrip(self.encoder.closing)
+        if bare and bare != word and bare[-1].isalpha():
+            return self[bare] + self.encoder.line_starts[word[len(bare) :]]
+        return self.encoder.stretch_ids(self.before + word)
+
+
+codecs.register_error("replace-each-byte", lambda fault: ("�", fault.start + 1))
+
 
 def characters(raw: bytes) -> str:
     """UTF-8 text in which each byte that belongs to no character becomes U+FFFD."""
-    try:
-        return raw.decode("utf-8")
-    except UnicodeDecodeError as fault:
-        return raw[: fault.start].decode("utf-8") + "�" + characters(raw[fault.start + 1 :])
+    return raw.decode("utf-8", "replace-each-byte")
 
 
 def encoder(model_file: str) -> PieceEncoder:
