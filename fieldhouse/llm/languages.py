@@ -181,11 +181,11 @@ def learn_languages(
         )
 
     counted = labelled.where(drawn).mapInArrow(count, "lang string, code bigint, n bigint")
-    often = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).where("n > 1").collect()
+    summed = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).collect()
     names = sorted(sizes)
     place = {name: i for i, name in enumerate(names)}
     grams: dict[int, np.ndarray] = {}
-    for row in often:
+    for row in summed:
         grams.setdefault(row["code"], np.zeros(len(names)))[place[row["lang"]]] = row["n"]
     total = sum(grams.values(), np.zeros(len(names))) + 0.5 * (len(grams) + 1)
     scores = np.log((np.array([*grams.values(), np.zeros(len(names))]) + 0.5) / total)
