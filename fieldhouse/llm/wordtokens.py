@@ -25,14 +25,17 @@ WORD = re.compile(r"'?[^\W\d_]+(?:'[^\W\d_]+)*|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
 class WordTokenizer:
     """Ids as the tokenizer gives them without special tokens.
 
-    Fits tokenizer files that normalise with NFC and lower case, split texts
-    into words, digits and runs of signs, and mark the end of a word.
+    Fits byte-level tokenizer files that normalise with NFC and lower case, split
+    texts into words, digits and runs of signs, and mark the end of a word.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.plain = Tokenizer(self.tokenizer.model)  # for normalised words of letters only: no need to find them
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -91,7 +94,8 @@ class WordTokenizer:
         """Ids of single words; plain ones are encoded as one text and cut after each word's last token."""
         plain = [w for w in words if w.isalpha()]
         found = {w: self.whole(w) for w in words if not w.isalpha()}
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        (text,) = self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+        ids = np.array(text.ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else []
         if len(ends) != len(plain):
             return found | {w: self.whole(w) for w in plain}
